@@ -30,8 +30,8 @@ def plain_decimal(x: Column) -> Column:
     re-reading that text as a decimal spells the same digits out in full.
     """
     shortest = x.cast("string")
-    small = F.try_cast(shortest, "decimal(38,20)").cast("string")
-    big = F.try_cast(x, "decimal(38,0)").cast("string")
+    small = shortest.try_cast("decimal(38,20)").cast("string")
+    big = x.try_cast("decimal(38,0)").cast("string")
     spelled = F.when(F.abs(x) >= F.lit(1e17), big).otherwise(small)
     trimmed = F.regexp_replace(F.regexp_replace(spelled, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.coalesce(trimmed, shortest)

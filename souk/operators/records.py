@@ -94,7 +94,7 @@ def request_columns() -> dict[str, Column]:
     budget = F.coalesce(
         budget_number,
         F.when(F.trim(budget_text).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-               F.try_cast(F.trim(budget_text), "double")),
+               F.trim(budget_text).try_cast("double")),
     )
     return {
         "user_id": _obj("$.user_id", J.text_at),
