@@ -67,3 +67,20 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed records of the product topic, decoded to text, one row per record."""
     (records,) = tables(spark, data_dir, "product_messages")
     return topic_rows(records).select("partition", "offset", "key_text", "value_text", "timestamp")
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with its declared schema in file order, flattened for later jobs.
+
+    A catalog file of another shape raises instead of yielding NULL columns.
+    """
+    from souk import schemas
+    from souk.sources.tables import read_declared, table_path
+    catalog = read_declared(spark, table_path(data_dir, "catalog"), schemas.CATALOG)
+    iso_z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+    created = F.when(F.col("created_at").rlike(iso_z), F.col("created_at").try_cast("timestamp"))
+    return catalog.select(
+        "position", "product_id", "name", "category", "brand", "sku",
+        F.col("price.amount").alias("price_amount"), F.col("price.currency").alias("currency"),
+        F.coalesce(F.size("tags"), F.lit(0)).cast("int").alias("tag_count"),
+        created.alias("created_ts"))
