@@ -36,3 +36,27 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# DuckDB SQL prefix used by the reference queries of the record jobs: distinct
+# records of a topic table with their value as JSON (NULL when not valid).
+RECORDS_SQL = """
+raw AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM {table}),
+rec AS (SELECT partition, "offset", timestamp, key,
+               CASE WHEN TRY(decode(value)) IS NOT NULL AND json_valid(decode(value))
+                    THEN decode(value)::JSON END AS j
+        FROM raw)
+"""
+
+BAN_KEYS_SQL = """
+ids AS (SELECT DISTINCT product_id AS k FROM bans WHERE product_id IS NOT NULL AND product_id <> ''),
+skus AS (SELECT DISTINCT sku AS k FROM bans WHERE sku IS NOT NULL AND sku <> '')
+"""
+
+APPROVED_CATALOG_SQL = """
+approved AS (SELECT * FROM catalog c
+             WHERE NOT EXISTS (SELECT 1 FROM ids WHERE ids.k = c.product_id)
+               AND NOT EXISTS (SELECT 1 FROM skus WHERE skus.k = c.sku))
+"""
+
+NUMBER_TYPES_SQL = "('DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER', 'HUGEINT', 'UHUGEINT')"

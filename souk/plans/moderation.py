@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from souk.operators import moderation as M
 from souk.operators import records as R
-from souk.plans.common import seconds_or_now, tables, write_and_reload
+from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, RECORDS_SQL, seconds_or_now,
+                                tables, write_and_reload)
 from souk.session import run_folder
 
 
@@ -52,15 +53,25 @@ def approved_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-APPROVED_CATEGORY_STATS_SQL = """
-WITH ids AS (SELECT DISTINCT product_id AS k FROM bans WHERE product_id IS NOT NULL AND product_id <> ''),
-     skus AS (SELECT DISTINCT sku AS k FROM bans WHERE sku IS NOT NULL AND sku <> ''),
-     ok AS (SELECT * FROM catalog c
-            WHERE NOT EXISTS (SELECT 1 FROM ids WHERE ids.k = c.product_id)
-              AND NOT EXISTS (SELECT 1 FROM skus WHERE skus.k = c.sku))
+APPROVED_CATEGORY_STATS_SQL = "WITH " + BAN_KEYS_SQL + ", " + APPROVED_CATALOG_SQL + """
 SELECT category, count(*)::BIGINT AS total_products, avg(price.amount) AS avg_price,
        count(DISTINCT brand)::BIGINT AS brands_count
-FROM ok GROUP BY category
+FROM approved GROUP BY category
+"""
+
+DROP_BANNED_SQL = "WITH " + BAN_KEYS_SQL + ", " + APPROVED_CATALOG_SQL + """
+SELECT position, product_id, sku FROM approved
+"""
+
+MODERATION_COUNTS_SQL = "WITH " + RECORDS_SQL.format(table="product_messages") + ", " + BAN_KEYS_SQL + """,
+obj AS (SELECT coalesce(j->>'product_id' IN (SELECT k FROM ids), false)
+               OR coalesce(j->>'sku' IN (SELECT k FROM skus), false) AS banned
+        FROM rec WHERE json_type(j) = 'OBJECT')
+SELECT count(*)::BIGINT AS processed,
+       count(*) FILTER (WHERE banned)::BIGINT AS filtered,
+       count(*) FILTER (WHERE NOT banned)::BIGINT AS passed,
+       ((SELECT count(*) FROM rec) - count(*))::BIGINT AS invalid
+FROM obj
 """
 
 

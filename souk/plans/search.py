@@ -10,7 +10,8 @@ from souk.functions.json import to_json_keep_nulls
 from souk.operators import records as R
 from souk.operators import search as S
 from souk.operators.joins import BROADCAST_ROW_LIMIT
-from souk.plans.common import tables, write_and_reload
+from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, RECORDS_SQL, tables,
+                                write_and_reload)
 from souk.plans.moderation import approved_catalog
 from souk.plans.stats import search_events
 from souk.session import run_folder
@@ -91,3 +92,21 @@ def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_and_reload(topic, run_folder(spark, "log_searches"))
     return written.select("partition", "offset", "key", "user_id", "query", "filters",
                           "timestamp_text", "event_type")
+
+
+# Reference SQL (DuckDB): per distinct query, searches, users and approved hits,
+# testing every query against every entry's text.
+SEARCH_HIT_COUNTS_SQL = ("WITH " + RECORDS_SQL.format(table="search_messages") + ", "
+                         + BAN_KEYS_SQL + ", " + APPROVED_CATALOG_SQL + """,
+searches AS (SELECT j->>'query' AS query, j->>'user_id' AS user_id
+             FROM rec WHERE json_type(j) = 'OBJECT' AND j->>'query' IS NOT NULL),
+texts AS (SELECT concat_ws(' ', lower(coalesce(name, '')), lower(coalesce(description, '')),
+                           lower(coalesce(array_to_string(tags, ' '), '')),
+                           lower(coalesce(brand, '')), lower(coalesce(category, ''))) AS text
+          FROM approved),
+q AS (SELECT query, count(*) AS searches, count(DISTINCT user_id) AS users
+      FROM searches GROUP BY query)
+SELECT query, searches::BIGINT AS searches, users::BIGINT AS users,
+       (SELECT count(*) FROM texts WHERE contains(text, lower(q.query)))::BIGINT AS hits
+FROM q
+""")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import records as R
-from souk.plans.common import tables
+from souk.plans.common import BAN_KEYS_SQL, NUMBER_TYPES_SQL, RECORDS_SQL, tables
 from souk.plans.moderation import flagged_products
 
 # Sketch size for approximate distinct users: 2^14 registers, about 0.8%
@@ -98,17 +98,31 @@ def approx_query_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_RECORDS_CTE = """
-WITH raw AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM {table}),
-     rec AS (SELECT partition, "offset", timestamp, key,
-                    CASE WHEN TRY(decode(value)) IS NOT NULL AND json_valid(decode(value))
-                         THEN decode(value)::JSON END AS j
-             FROM raw)
-"""
-
-QUERY_POPULARITY_SQL = _RECORDS_CTE.format(table="search_messages") + """
+QUERY_POPULARITY_SQL = "WITH " + RECORDS_SQL.format(table="search_messages") + """
 SELECT j->>'query' AS query, count(*)::BIGINT AS search_count,
        count(DISTINCT j->>'user_id')::BIGINT AS unique_users
 FROM rec WHERE json_type(j) = 'OBJECT' AND j->>'query' IS NOT NULL
 GROUP BY 1
 """
+
+APPROVED_RECORDS_SQL = "WITH " + RECORDS_SQL.format(table="product_messages") + ", " + BAN_KEYS_SQL + """,
+obj AS (SELECT j->>'product_id' AS pid, j->>'sku' AS sku, j->>'category' AS category,
+               j->>'brand' AS brand,
+               CASE WHEN json_type(j, '$.price.amount') IN """ + NUMBER_TYPES_SQL + """
+                    THEN json_extract_string(j, '$.price.amount')::DOUBLE END AS amount
+        FROM rec WHERE json_type(j) = 'OBJECT'),
+approved AS (SELECT * FROM obj
+             WHERE NOT coalesce(pid IN (SELECT k FROM ids), false)
+               AND NOT coalesce(sku IN (SELECT k FROM skus), false))
+"""
+
+CATEGORY_STATS_SQL = APPROVED_RECORDS_SQL + """
+SELECT category, count(*)::BIGINT AS total_products, avg(amount) AS avg_price,
+       count(DISTINCT brand)::BIGINT AS brands_count
+FROM approved GROUP BY category
+"""
+
+BRAND_STATS_SQL = APPROVED_RECORDS_SQL + """
+SELECT brand, count(*)::BIGINT AS total_products, avg(amount) AS avg_price
+FROM approved GROUP BY brand
+"""
