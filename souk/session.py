@@ -61,3 +61,24 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``souk`` importable in Python workers (once per Spark context).
+
+    Jobs whose Python functions live in this package (grouped-state and
+    pandas functions) need it on the workers; a zip of the package is added
+    to the context, which distributes it with the job.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    marker = "souk.shipped"
+    if sc.getLocalProperty(marker) == "1" or getattr(sc, "_souk_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="souk-code-")
+    archive = shutil.make_archive(os.path.join(staging, "souk"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="souk")
+    sc.addPyFile(archive)
+    sc._souk_shipped = True

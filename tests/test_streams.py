@@ -34,3 +34,13 @@ def test_archive_and_popularity_streams_equal_batch(spark, sf0001):
         assert {**streamed[k], "written_at": None} == {**v, "written_at": None}
     pop = sorted(map(tuple, jobs.query_popularity_stream(spark, sf0001).collect()))
     assert pop == sorted(map(tuple, stats.query_popularity(spark, sf0001).collect()))
+
+
+def test_alert_stream_equals_batch_alert_table(spark, sf001):
+    from souk.plans import alerts
+    from souk.streaming import alerts as alert_streams
+
+    def rows(df):
+        return sorted((r.rule_id, tuple(sorted(r.labels.items())), r.pending_since, r.firing_since,
+                       r.resolved_at, r.summary) for r in df.collect())
+    assert rows(alert_streams.alert_stream(spark, sf001)) == rows(alerts.evaluate_alerts(spark, sf001))
