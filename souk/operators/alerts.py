@@ -5,7 +5,7 @@ join keys, so series are keyed by their sorted label entries (``lk``).
 Evaluation runs on a fixed tick grid (epoch multiples of the step); a
 series' value at tick t is its latest sample in (t - lookback, t].
 
-Aligning samples to ticks does not use a per-series window: each sample is
+Neither aligning nor finding runs uses a window over a whole series: each sample is
 fanned out to the (at most lookback/step) ticks it can serve and the latest
 one per (series, tick) is kept by a partial aggregation, so a long or hot
 series never lands in a single task.
@@ -163,13 +163,36 @@ def conditions(samples: DataFrame, rules: DataFrame, step: int = STEP_SECONDS,
     return thr.unionByName(two).unionByName(rate)
 
 
-def runs(conds: DataFrame, step: int = STEP_SECONDS) -> DataFrame:
-    """True ticks with the start of their run of consecutive true ticks (``active_since``)."""
+# Ticks per chunk when finding run starts (2048 ticks of 15 s, about 8.5 hours).
+RUN_CHUNK_TICKS = 2048
+
+
+def runs(conds: DataFrame, step: int = STEP_SECONDS, chunk: int = RUN_CHUNK_TICKS) -> DataFrame:
+    """True ticks with the start of their run of consecutive true ticks (``active_since``).
+
+    A run starts at a true tick whose previous tick is not true (an anti
+    join). A tick's run start is the latest start at or before it: found
+    inside its time chunk by a window over at most ``chunk`` ticks, or else
+    carried from earlier chunks through a per-chunk summary, so no task ever
+    holds a whole series.
+    """
+    keys = ["rule_id", "lk"]
     true = conds.where("cond").withColumn("_i", F.floor(F.unix_seconds("tick") / step))
-    w = Window.partitionBy("rule_id", "lk").orderBy("_i")
-    grp = true.withColumn("_g", F.col("_i") - F.row_number().over(w))
-    start = Window.partitionBy("rule_id", "lk", "_g")
-    return grp.withColumn("active_since", F.min("tick").over(start)).drop("_i")
+    prev = true.select(*keys, (F.col("_i") + 1).alias("_i"))
+    starts = true.select(*keys, "_i").join(prev, [*keys, "_i"], "left_anti") \
+                 .withColumn("_start", F.col("_i"))
+    marked = (true.join(starts, [*keys, "_i"], "left")
+              .withColumn("_c", F.floor(F.col("_i") / chunk)))
+    within = Window.partitionBy(*keys, "_c").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_local", F.max("_start").over(within))
+    per_chunk = marked.groupBy(*keys, "_c").agg(F.max("_start").alias("_chunk_start"))
+    earlier = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.withColumn("_carry", F.max("_chunk_start").over(earlier)).drop("_chunk_start")
+    out = marked.join(carried, [*keys, "_c"], "left")
+    start_i = F.coalesce("_local", "_carry")
+    return (out.withColumn("active_since", F.timestamp_seconds(start_i * step))
+            .withColumn("_g", start_i)
+            .drop("_i", "_start", "_c", "_local", "_carry"))
 
 
 def states(conds: DataFrame, rules: DataFrame, step: int = STEP_SECONDS) -> DataFrame:

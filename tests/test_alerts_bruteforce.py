@@ -94,3 +94,20 @@ def test_alert_states_match_direct_evaluation(spark, sf001):
             int(r.active_since.timestamp() * 10**6), round(r.value, 6))
            for r in AP.alert_states(spark, sf001).collect()}
     assert got == want
+
+
+def test_run_starts_carry_across_chunks(spark):
+    from datetime import datetime, timedelta
+
+    from souk.operators import alerts as AL
+    base = datetime(2026, 3, 1)
+    # made-up condition ticks: a 20-tick run, a gap, a 3-tick run, and a second series
+    flags = [True] * 20 + [False] + [True] * 3 + [False, False] + [True] * 9
+    rows = [(1, "a", base + timedelta(seconds=15 * i), float(i), f) for i, f in enumerate(flags)]
+    rows += [(1, "b", base + timedelta(seconds=15 * i), 0.0, i % 7 != 3) for i in range(30)]
+    conds = spark.createDataFrame(rows, "rule_id bigint, lk string, tick timestamp, value double, cond boolean")
+
+    def starts(chunk):
+        return sorted((r.lk, r.tick, r.active_since) for r in AL.runs(conds, chunk=chunk).collect())
+    assert starts(4) == starts(1_000_000)
+    assert starts(3) == starts(1_000_000)
