@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import json as J
+from souk.operators.joins import spread
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -28,7 +29,7 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 def with_parsed(records: DataFrame) -> DataFrame:
     """Add ``_json`` (VARIANT or NULL) and ``kind`` (JSON type or 'invalid')."""
-    parsed = records.withColumn("_json", J.parse_value(F.col("value")))
+    parsed = spread(records).withColumn("_json", J.parse_value(F.col("value")))
     return parsed.withColumn("kind", J.json_kind(F.col("value"), F.col("_json")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from souk.functions.text import contains_literal, searchable_text
-from souk.operators.joins import BROADCAST_ROW_LIMIT
+from souk.operators.joins import BROADCAST_ROW_LIMIT, spread
 
 # Longest n-gram indexed; shorter queries are looked up by their whole text.
 GRAM = 3
@@ -44,7 +44,7 @@ def _grams(text_col: str, max_len: int) -> F.Column:
 
 def gram_index(texts: DataFrame) -> DataFrame:
     """(gram, position) for every distinct n-gram of every entry's text."""
-    return texts.select("position", F.explode(_grams("text", GRAM)).alias("gram"))
+    return spread(texts).select("position", F.explode(_grams("text", GRAM)).alias("gram"))
 
 
 def _query_grams(queries: DataFrame) -> DataFrame:
