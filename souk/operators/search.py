@@ -74,10 +74,10 @@ def query_matches(texts: DataFrame, queries: DataFrame) -> DataFrame:
     candidates = candidates.select("q", "position")
     verified = (candidates.join(texts.select("position", "text"), "position")
                 .where(F.contains(F.col("text"), F.col("q"))).select("q", "position"))
-    # The empty query matches every entry: an equi-join on the (single) empty text.
-    empty = queries.where(F.length("q") == 0).select("q").distinct()
-    everything = texts.select(F.lit("").alias("q"), "position").join(F.broadcast(empty), "q")
-    return verified.unionByName(everything)
+    # The empty query matches every entry; add those pairs only when it was asked.
+    if queries.where(F.length("q") == 0).limit(1).count() == 0:
+        return verified
+    return verified.unionByName(texts.select(F.lit("").alias("q"), "position"))
 
 
 def first_hits(matches: DataFrame, n: int) -> DataFrame:

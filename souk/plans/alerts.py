@@ -139,14 +139,19 @@ def monitoring_summary(spark: SparkSession, data_dir: str, pattern: str = DEFAUL
                        at: str = DEFAULT_SUMMARY_AT) -> DataFrame:
     """First five metric names matching ``pattern`` and the alerts firing at ``at``."""
     samples, rules = _inputs(spark, data_dir)
-    names = (samples.select("metric").distinct()
-             .where(F.col("metric").rlike(f"^(?:{pattern})$"))
-             .orderBy("metric").limit(SUMMARY_NAMES)
-             .agg(F.sort_array(F.collect_list("metric")).alias("metric_names")))
+    first_names = (samples.select("metric").distinct()
+                   .where(F.col("metric").rlike(f"^(?:{pattern})$"))
+                   .orderBy("metric").limit(SUMMARY_NAMES))
+    names = sorted(r.metric for r in first_names.collect())
     at_ts = F.lit(at).cast("timestamp")
     tick = F.timestamp_seconds(F.floor(F.unix_seconds(at_ts) / AL.STEP_SECONDS) * AL.STEP_SECONDS)
-    st = AL.states(AL.conditions(samples, rules), rules)
-    active = st.where((F.col("tick") == tick) & (F.col("state") == "firing")).agg(
-        F.count(F.lit(1)).alias("active_alerts"))
-    return names.withColumn("_k", F.lit(1)).join(F.broadcast(active.withColumn("_k", F.lit(1))), "_k") \
-        .select("metric_names", "active_alerts")
+    # Firing at a tick needs true ticks back to tick - hold, and each of those
+    # depends on samples up to one window earlier: older samples cannot matter.
+    reach = rules.agg(F.max("hold_seconds").alias("h"),
+                      F.max(F.coalesce("range_seconds", F.lit(0))).alias("r")).first()
+    back = int(reach["h"] or 0) + max(int(reach["r"] or 0), AL.LOOKBACK_SECONDS) + AL.STEP_SECONDS
+    recent = samples.where((F.col("ts") <= tick)
+                           & (F.col("ts") > tick - F.make_interval(secs=F.lit(back))))
+    st = AL.states(AL.conditions(recent, rules), rules)
+    active = st.where((F.col("tick") == tick) & (F.col("state") == "firing")).count()
+    return spark.createDataFrame([(names, active)], "metric_names array<string>, active_alerts bigint")

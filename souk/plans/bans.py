@@ -14,12 +14,6 @@ from souk.session import run_folder
 from souk.sources.tables import read_optional, table_path
 
 
-def _with_total(df: DataFrame, total: DataFrame, name: str) -> DataFrame:
-    """Attach a one-row aggregate to every row (a one-row broadcast)."""
-    one = total.withColumn("_k", F.lit(1))
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(one), "_k").drop("_k")
-
-
 def read_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ban list in insertion order; an absent list is empty, a corrupt one raises."""
     bans = read_optional(spark, table_path(data_dir, "bans"), schemas.BANS)
@@ -36,7 +30,7 @@ def list_bans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("number").cast("bigint"),
         F.coalesce(F.col("product_id"), F.lit("N/A")).alias("product_id_shown"),
         "sku", "name", "reason")
-    return _with_total(shown, bans.agg(F.count(F.lit(1)).alias("total")), "total")
+    return shown.withColumn("total", F.lit(bans.count()).cast("bigint"))
 
 
 def add_bans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +50,9 @@ def remove_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     left.select("position", *B.TEXT_FIELDS, "added_at").write.parquet(folder + "/snapshot")
     report = B.removal_report(bans, changes)
     cumulative = running_sum(report, ["position"], "removed", "_removed_so_far")
-    with_total = _with_total(cumulative, bans.agg(F.count(F.lit(1)).alias("_total")), "_total")
-    out = with_total.select("position", "product_id", "sku", "removed",
-                            (F.col("_total") - F.col("_removed_so_far")).cast("bigint").alias("remaining"))
+    total = F.lit(bans.count())
+    out = cumulative.select("position", "product_id", "sku", "removed",
+                            (total - F.col("_removed_so_far")).cast("bigint").alias("remaining"))
     return write_and_reload(out, folder + "/report")
 
 

@@ -111,3 +111,18 @@ def test_run_starts_carry_across_chunks(spark):
         return sorted((r.lk, r.tick, r.active_since) for r in AL.runs(conds, chunk=chunk).collect())
     assert starts(4) == starts(1_000_000)
     assert starts(3) == starts(1_000_000)
+
+
+def test_monitoring_summary_counts_firing_at_instant(spark, sf001):
+    from souk.operators import alerts as AL
+    states = AP.alert_states(spark, sf001)
+    firing = states.where("state = 'firing'").orderBy("tick").first()
+    at = firing.tick.strftime("%Y-%m-%d %H:%M:%S")
+    want = states.where((states.tick == firing.tick) & (states.state == "firing")).count()
+    row = AP.monitoring_summary(spark, sf001, pattern="up|.*_count", at=at).first()
+    assert row.active_alerts == want > 0
+    names = sorted(r.metric for r in spark.read.parquet(f"{sf001}/metric_samples.parquet")
+                   .select("metric").distinct().collect()
+                   if re.fullmatch("up|.*_count", r.metric))[:5]
+    assert row.metric_names == names
+    assert AL.STEP_SECONDS == 15
