@@ -41,13 +41,18 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists",
 # DuckDB SQL prefix used by the reference queries of the record jobs: distinct
 # records of a topic table with their value as JSON (NULL when not valid).
 RECORDS_SQL = """
-raw AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM {table}),
-rec AS (SELECT partition, "offset", timestamp, key,
+raw{suffix} AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM {table}),
+rec{suffix} AS (SELECT partition, "offset", timestamp, key,
                CASE WHEN TRY(decode(value)) IS NOT NULL AND json_valid(decode(value))
                     THEN decode(value)::JSON END AS j
-        FROM raw)
+        FROM raw{suffix})
 """
 
+
+def records_sql(table: str, suffix: str = "") -> str:
+    """The CTEs ``raw<suffix>`` and ``rec<suffix>`` over one topic table."""
+    return RECORDS_SQL.format(table=table, suffix=suffix)
+
 BAN_KEYS_SQL = """
 ids AS (SELECT DISTINCT product_id AS k FROM bans WHERE product_id IS NOT NULL AND product_id <> ''),
 skus AS (SELECT DISTINCT sku AS k FROM bans WHERE sku IS NOT NULL AND sku <> '')

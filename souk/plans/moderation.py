@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from souk.operators import moderation as M
 from souk.operators import records as R
-from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, RECORDS_SQL, seconds_or_now,
+from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, records_sql, seconds_or_now,
                                 tables, write_and_reload)
 from souk.session import run_folder
 
@@ -63,7 +63,7 @@ DROP_BANNED_SQL = "WITH " + BAN_KEYS_SQL + ", " + APPROVED_CATALOG_SQL + """
 SELECT position, product_id, sku FROM approved
 """
 
-MODERATION_COUNTS_SQL = "WITH " + RECORDS_SQL.format(table="product_messages") + ", " + BAN_KEYS_SQL + """,
+MODERATION_COUNTS_SQL = "WITH " + records_sql("product_messages") + ", " + BAN_KEYS_SQL + """,
 obj AS (SELECT coalesce(j->>'product_id' IN (SELECT k FROM ids), false)
                OR coalesce(j->>'sku' IN (SELECT k FROM skus), false) AS banned
         FROM rec WHERE json_type(j) = 'OBJECT')

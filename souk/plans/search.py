@@ -10,7 +10,7 @@ from souk.functions.json import to_json_keep_nulls
 from souk.operators import records as R
 from souk.operators import search as S
 from souk.operators.joins import BROADCAST_ROW_LIMIT
-from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, RECORDS_SQL, tables,
+from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, records_sql, tables,
                                 write_and_reload)
 from souk.plans.moderation import approved_catalog
 from souk.plans.stats import search_events
@@ -96,7 +96,7 @@ def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB): per distinct query, searches, users and approved hits,
 # testing every query against every entry's text.
-SEARCH_HIT_COUNTS_SQL = ("WITH " + RECORDS_SQL.format(table="search_messages") + ", "
+SEARCH_HIT_COUNTS_SQL = ("WITH " + records_sql("search_messages") + ", "
                          + BAN_KEYS_SQL + ", " + APPROVED_CATALOG_SQL + """,
 searches AS (SELECT j->>'query' AS query, j->>'user_id' AS user_id
              FROM rec WHERE json_type(j) = 'OBJECT' AND j->>'query' IS NOT NULL),

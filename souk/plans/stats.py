@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import records as R
-from souk.plans.common import BAN_KEYS_SQL, NUMBER_TYPES_SQL, RECORDS_SQL, tables
+from souk.plans.common import BAN_KEYS_SQL, NUMBER_TYPES_SQL, records_sql, tables
 from souk.plans.moderation import flagged_products
 
 # Sketch size for approximate distinct users: 2^14 registers, about 0.8%
@@ -98,14 +98,14 @@ def approx_query_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-QUERY_POPULARITY_SQL = "WITH " + RECORDS_SQL.format(table="search_messages") + """
+QUERY_POPULARITY_SQL = "WITH " + records_sql("search_messages") + """
 SELECT j->>'query' AS query, count(*)::BIGINT AS search_count,
        count(DISTINCT j->>'user_id')::BIGINT AS unique_users
 FROM rec WHERE json_type(j) = 'OBJECT' AND j->>'query' IS NOT NULL
 GROUP BY 1
 """
 
-APPROVED_RECORDS_SQL = "WITH " + RECORDS_SQL.format(table="product_messages") + ", " + BAN_KEYS_SQL + """,
+APPROVED_RECORDS_SQL = "WITH " + records_sql("product_messages") + ", " + BAN_KEYS_SQL + """,
 obj AS (SELECT j->>'product_id' AS pid, j->>'sku' AS sku, j->>'category' AS category,
                j->>'brand' AS brand,
                CASE WHEN json_type(j, '$.price.amount') IN """ + NUMBER_TYPES_SQL + """

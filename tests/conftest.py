@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -49,6 +50,10 @@ def odd(data_root) -> str:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dict):
