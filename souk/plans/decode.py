@@ -84,3 +84,30 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("price.amount").alias("price_amount"), F.col("price.currency").alias("currency"),
         F.coalesce(F.size("tags"), F.lit(0)).cast("int").alias("tag_count"),
         created.alias("created_ts"))
+
+
+def _decode_products_sql() -> str:
+    from souk.plans.common import NUMBER_TYPES_SQL, records_sql
+
+    def number(path):
+        return (f"CASE WHEN json_type(j, '{path}') IN {NUMBER_TYPES_SQL} "
+                f"THEN json_extract_string(j, '{path}')::DOUBLE END")
+
+    def text(field):
+        return f"CASE WHEN json_type(j) = 'OBJECT' THEN j->>'{field}' END AS {field}"
+    fields = ", ".join(text(f) for f in ("product_id", "name", "description", "category", "brand"))
+    return ("WITH " + records_sql("product_messages") + """
+SELECT partition, "offset", nullif(decode(key), '') AS product_key, """ + fields + """,
+       CASE WHEN json_type(j) = 'OBJECT' THEN """ + number("$.price.amount") + """ END AS price_amount,
+       CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.price.currency') END AS currency,
+       CASE WHEN json_type(j, '$.tags') = 'ARRAY' THEN from_json(j->'tags', '["VARCHAR"]') END AS tags,
+       """ + text("store_id") + ", " + text("created_at") + """,
+       CASE WHEN json_type(j) = 'OBJECT' THEN """ + number("$.filter_passed_at") + """ END
+         AS filter_passed_at,
+       timestamp AS kafka_timestamp
+FROM rec
+""")
+
+
+# Reference SQL (DuckDB): product records decoded with DuckDB's JSON functions.
+DECODE_PRODUCTS_SQL = _decode_products_sql()

@@ -110,3 +110,20 @@ SELECT query, searches::BIGINT AS searches, users::BIGINT AS users,
        (SELECT count(*) FROM texts WHERE contains(text, lower(q.query)))::BIGINT AS hits
 FROM q
 """)
+
+# Reference SQL (DuckDB): every search against every approved entry, first ten
+# matches in position order.
+ANSWER_SEARCHES_SQL = ("WITH " + records_sql("search_messages") + ", "
+                       + BAN_KEYS_SQL + ", " + APPROVED_CATALOG_SQL + """,
+searches AS (SELECT partition, "offset", j->>'query' AS query
+             FROM rec WHERE json_type(j) = 'OBJECT' AND j->>'query' IS NOT NULL),
+texts AS (SELECT position, product_id,
+                 concat_ws(' ', lower(coalesce(name, '')), lower(coalesce(description, '')),
+                           lower(coalesce(array_to_string(tags, ' '), '')),
+                           lower(coalesce(brand, '')), lower(coalesce(category, ''))) AS text
+          FROM approved),
+hits AS (SELECT s.partition, s."offset", s.query, t.position, t.product_id,
+                row_number() OVER (PARTITION BY s.partition, s."offset" ORDER BY t.position) AS rank
+         FROM searches s JOIN texts t ON contains(t.text, lower(s.query)))
+SELECT partition, "offset", query, rank::INT AS rank, position, product_id FROM hits WHERE rank <= 10
+""")
