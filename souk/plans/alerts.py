@@ -155,3 +155,62 @@ def monitoring_summary(spark: SparkSession, data_dir: str, pattern: str = DEFAUL
     st = AL.states(AL.conditions(recent, rules), rules)
     active = st.where((F.col("tick") == tick) & (F.col("state") == "firing")).count()
     return spark.createDataFrame([(names, active)], "metric_names array<string>, active_alerts bigint")
+
+
+_SELECT_SQL = """
+SELECT r.rule_id, r.kind, r.op, r.threshold, r.other_metric, s.metric, s.labels, s.ts, s.value
+FROM metric_samples s JOIN alert_rules r ON s.metric = r.{metric}
+WHERE (r.job_pattern IS NULL OR coalesce(regexp_full_match(s.labels['job'], r.job_pattern), false))
+  AND (r.label_key IS NULL OR coalesce(s.labels[r.label_key] = r.label_value, false))
+"""
+
+_OP_SQL = """coalesce(CASE op WHEN '==' THEN {a} = {b} WHEN '>' THEN {a} > {b}
+                         WHEN '<' THEN {a} < {b} END, false)"""
+
+# Reference SQL (DuckDB) of the sample selection and comparison jobs.
+SELECT_SERIES_SQL = ("SELECT rule_id, metric, labels, ts, value FROM ("
+                     + _SELECT_SQL.format(metric="metric") + ")")
+
+THRESHOLD_BREACHES_SQL = """
+WITH sel AS (""" + _SELECT_SQL.format(metric="metric") + """),
+pts AS (SELECT rule_id, op, threshold, labels, ts, max(value) AS value
+        FROM sel WHERE kind = 'threshold' GROUP BY ALL)
+SELECT rule_id, labels, ts, value, """ + _OP_SQL.format(a="value", b="threshold") + """ AS breached
+FROM pts
+"""
+
+_PAIRED_SQL = """
+WITH l AS (SELECT rule_id, op, threshold, labels, ts, max(value) AS value
+           FROM (""" + _SELECT_SQL.format(metric="metric") + """) WHERE kind = '{kind}' GROUP BY ALL),
+r AS (SELECT rule_id, labels, ts, max(value) AS right_value
+      FROM (""" + _SELECT_SQL.format(metric="other_metric") + """) WHERE kind = '{kind}' GROUP BY ALL),
+p AS (SELECT l.*, r.right_value FROM l JOIN r
+      ON l.rule_id = r.rule_id AND l.labels = r.labels AND l.ts = r.ts)
+"""
+
+SERIES_RATIO_SQL = _PAIRED_SQL.replace("{kind}", "ratio") + """
+SELECT rule_id, labels, ts, CASE WHEN right_value <> 0 THEN value / right_value END AS ratio,
+       """ + _OP_SQL.format(a="CASE WHEN right_value <> 0 THEN value / right_value END", b="threshold") + """
+         AS breached
+FROM p
+"""
+
+SERIES_COMPARE_SQL = _PAIRED_SQL.replace("{kind}", "compare") + """
+SELECT rule_id, labels, ts, value AS left_value, right_value,
+       """ + _OP_SQL.format(a="value", b="right_value") + """ AS breached
+FROM p
+"""
+
+ALIGN_SAMPLES_SQL = """
+WITH pts AS (SELECT metric, labels, epoch_us(ts) AS us, max(value) AS value
+             FROM metric_samples GROUP BY ALL),
+fan AS (SELECT metric, labels, us, value,
+               unnest(generate_series(((us + 14999999) // 15000000) * 15000000,
+                                      us + 299999999, 15000000)) AS tick
+        FROM pts),
+best AS (SELECT *, row_number() OVER (PARTITION BY metric, labels, tick
+                                      ORDER BY us DESC, value DESC) AS rn
+         FROM fan)
+SELECT metric, labels, make_timestamp(tick) AS tick, value, make_timestamp(us) AS sample_ts
+FROM best WHERE rn = 1
+"""

@@ -88,3 +88,30 @@ def moderate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     products = R.product_records(records).where(F.col("kind") == "object")
     judged = B.banned_as_of(products, B.key_intervals(bans, changes))
     return judged.select("partition", "offset", "product_id", "sku", "timestamp", "is_banned")
+
+
+# Reference SQL (DuckDB) of the ban list jobs.
+READ_BANS_SQL = """
+SELECT position, product_id, sku, name, reason,
+       make_timestamp(round(added_at * 1000000)::BIGINT) AS added_ts
+FROM bans
+"""
+
+LIST_BANS_SQL = """
+SELECT row_number() OVER (ORDER BY position)::BIGINT AS number,
+       coalesce(product_id, 'N/A') AS product_id_shown, sku, name, reason,
+       count(*) OVER ()::BIGINT AS total
+FROM bans
+"""
+
+ADD_BANS_SQL = """
+WITH a AS (SELECT position, nullif(product_id, '') AS pid, nullif(sku, '') AS s,
+                  nullif(name, '') AS n, nullif(reason, '') AS r, requested_at
+           FROM ban_changes WHERE lower(trim(action)) = 'add'),
+b AS (SELECT *, pid IS NOT NULL OR s IS NOT NULL AS accepted FROM a)
+SELECT position, accepted,
+       CASE WHEN accepted THEN pid END AS product_id, CASE WHEN accepted THEN s END AS sku,
+       CASE WHEN accepted THEN n END AS name, CASE WHEN accepted THEN r END AS reason,
+       CASE WHEN accepted THEN requested_at END AS added_at
+FROM b
+"""

@@ -42,7 +42,7 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists",
 # records of a topic table with their value as JSON (NULL when not valid).
 RECORDS_SQL = """
 raw{suffix} AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM {table}),
-rec{suffix} AS (SELECT partition, "offset", timestamp, key,
+rec{suffix} AS (SELECT partition, "offset", timestamp, key, value,
                CASE WHEN TRY(decode(value)) IS NOT NULL AND json_valid(decode(value))
                     THEN decode(value)::JSON END AS j
         FROM raw{suffix})

@@ -111,3 +111,77 @@ FROM rec
 
 # Reference SQL (DuckDB): product records decoded with DuckDB's JSON functions.
 DECODE_PRODUCTS_SQL = _decode_products_sql()
+
+
+def _object_text(field: str, alias: str | None = None) -> str:
+    return f"CASE WHEN json_type(j) = 'OBJECT' THEN j->>'{field}' END AS {alias or field}"
+
+
+def _decode_json_sql() -> str:
+    from souk.plans.common import records_sql
+    return "WITH " + records_sql("product_messages") + """
+SELECT partition, "offset", nullif(decode(key), '') AS key_text,
+       CASE WHEN j IS NULL THEN 'invalid'
+            ELSE CASE json_type(j) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                                   WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                                   WHEN 'NULL' THEN 'null' ELSE 'number' END END AS kind,
+       CASE WHEN json_type(j) = 'OBJECT' THEN len(json_keys(j)) END::INT AS field_count,
+       """ + _object_text("product_id", "product_id_text") + """
+FROM rec
+"""
+
+
+def _decode_searches_sql() -> str:
+    from souk.plans.common import records_sql
+    return "WITH " + records_sql("search_messages") + """
+SELECT partition, "offset", nullif(decode(key), '') AS user_key,
+       """ + ", ".join(_object_text(f) for f in ("user_id", "query")) + """,
+       CASE WHEN json_type(j, '$.filters') = 'OBJECT'
+            THEN CAST(j->'filters' AS MAP(VARCHAR, VARCHAR)) END AS filters,
+       """ + _object_text("event_type") + ", " + _object_text("timestamp", "timestamp_text") + """,
+       TRY_CAST(CASE WHEN json_type(j) = 'OBJECT' THEN j->>'timestamp' END AS TIMESTAMP) AS event_ts,
+       timestamp AS kafka_timestamp
+FROM rec
+"""
+
+
+def _decode_requests_sql() -> str:
+    from souk.plans.common import NUMBER_TYPES_SQL, records_sql
+    budget = "json_extract_string(j, '$.preferences.max_price')"
+    return "WITH " + records_sql("request_messages") + """
+SELECT partition, "offset", nullif(decode(key), '') AS user_key,
+       """ + ", ".join(_object_text(f) for f in ("user_id", "request_id")) + """,
+       CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.preferences.category') END
+         AS category,
+       CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.preferences.brand') END
+         AS brand,
+       CASE WHEN json_type(j) <> 'OBJECT' THEN NULL
+            WHEN json_type(j, '$.preferences.max_price') IN """ + NUMBER_TYPES_SQL + """
+              THEN """ + budget + """::DOUBLE
+            WHEN json_type(j, '$.preferences.max_price') = 'VARCHAR'
+                 AND regexp_full_match(trim(""" + budget + """),
+                                       '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(""" + budget + """) AS DOUBLE) END AS max_price,
+       TRY_CAST(CASE WHEN json_type(j) = 'OBJECT' THEN j->>'timestamp' END AS TIMESTAMP) AS request_ts,
+       timestamp AS kafka_timestamp
+FROM rec
+"""
+
+
+# Reference SQL (DuckDB) of the decoding jobs.
+DECODE_JSON_SQL = _decode_json_sql()
+DECODE_SEARCHES_SQL = _decode_searches_sql()
+DECODE_REQUESTS_SQL = _decode_requests_sql()
+
+READ_TOPIC_SQL = """
+SELECT DISTINCT partition, "offset", decode(key) AS key_text, decode(value) AS value_text, timestamp
+FROM product_messages
+"""
+
+READ_CATALOG_SQL = """
+SELECT position, product_id, name, category, brand, sku, price.amount AS price_amount,
+       price.currency AS currency, coalesce(len(tags), 0)::INT AS tag_count,
+       CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?Z')
+            THEN TRY_CAST(created_at AS TIMESTAMPTZ) END AS created_ts
+FROM catalog
+"""

@@ -188,3 +188,35 @@ def dead_letter_products(spark: SparkSession, data_dir: str) -> DataFrame:
         *R.RECORD_ID, "timestamp", "key", "value", "kind"))
     dead = M.dead_letters(rows)
     return write_and_reload(dead, run_folder(spark, "dead_letter_products"))
+
+
+# Reference SQL (DuckDB) of the moderation jobs.
+BAN_KEYS_RESULT_SQL = """
+SELECT DISTINCT 'product_id' AS kind, product_id AS key_value FROM bans
+WHERE product_id IS NOT NULL AND product_id <> ''
+UNION
+SELECT DISTINCT 'sku' AS kind, sku AS key_value FROM bans WHERE sku IS NOT NULL AND sku <> ''
+"""
+
+KEEP_BANNED_SQL = "WITH " + BAN_KEYS_SQL + """,
+hit AS (SELECT position, product_id, sku,
+               coalesce(product_id IN (SELECT k FROM ids), false) AS by_id,
+               coalesce(sku IN (SELECT k FROM skus), false) AS by_sku
+        FROM catalog)
+SELECT * FROM hit WHERE by_id OR by_sku
+"""
+
+FLAG_BANNED_SQL = "WITH " + records_sql("product_messages") + ", " + BAN_KEYS_SQL + """,
+obj AS (SELECT partition, "offset", j->>'product_id' AS product_id, j->>'sku' AS sku
+        FROM rec WHERE json_type(j) = 'OBJECT'),
+hit AS (SELECT *, coalesce(product_id IN (SELECT k FROM ids), false) AS by_id,
+               coalesce(sku IN (SELECT k FROM skus), false) AS by_sku
+        FROM obj)
+SELECT partition, "offset", product_id, sku, by_id, by_sku, by_id OR by_sku AS is_banned FROM hit
+"""
+
+DEAD_LETTER_PRODUCTS_SQL = "WITH " + records_sql("product_messages") + """
+SELECT partition, "offset", decode(key) AS key_text, decode(value) AS value_text,
+       CASE WHEN j IS NULL THEN 'invalid_json' ELSE 'not_object' END AS problem, timestamp
+FROM rec WHERE j IS NULL OR json_type(j) <> 'OBJECT'
+"""

@@ -127,3 +127,20 @@ hits AS (SELECT s.partition, s."offset", s.query, t.position, t.product_id,
          FROM searches s JOIN texts t ON contains(t.text, lower(s.query)))
 SELECT partition, "offset", query, rank::INT AS rank, position, product_id FROM hits WHERE rank <= 10
 """)
+
+
+_RAW_TEXTS_SQL = """
+texts AS (SELECT position, product_id, name,
+                 concat_ws(' ', lower(coalesce(name, '')), lower(coalesce(description, '')),
+                           lower(coalesce(array_to_string(tags, ' '), '')),
+                           lower(coalesce(brand, '')), lower(coalesce(category, ''))) AS text
+          FROM catalog)
+"""
+
+# Reference SQL (DuckDB) of the single-query search jobs, for their default query.
+SEARCH_PRODUCTS_SQL = ("WITH " + _RAW_TEXTS_SQL + "SELECT position, product_id, name FROM texts "
+                       "WHERE contains(text, lower('" + DEFAULT_QUERY + "'))")
+FIRST_MATCHES_SQL = ("WITH " + _RAW_TEXTS_SQL + """
+SELECT row_number() OVER (ORDER BY position)::INT AS rank, position, product_id, name
+FROM texts WHERE contains(text, lower('""" + DEFAULT_QUERY + """'))
+ORDER BY position LIMIT """ + str(DEFAULT_LIMIT))

@@ -126,3 +126,9 @@ BRAND_STATS_SQL = APPROVED_RECORDS_SQL + """
 SELECT brand, count(*)::BIGINT AS total_products, avg(amount) AS avg_price
 FROM approved GROUP BY brand
 """
+
+CATEGORY_BRAND_STATS_SQL = APPROVED_RECORDS_SQL + """
+SELECT category, brand, count(*)::BIGINT AS product_count, avg(amount) AS avg_price,
+       min(amount) AS min_price, max(amount) AS max_price
+FROM approved GROUP BY category, brand
+"""
