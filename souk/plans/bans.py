@@ -12,6 +12,7 @@ from souk.operators.joins import number_rows, running_sum
 from souk.plans.common import tables, write_and_reload
 from souk.session import run_folder
 from souk.sources.tables import read_optional, table_path
+from souk.sources.topics import write_ban_snapshot
 
 
 def read_bans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def add_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     bans, changes = tables(spark, data_dir, "bans", "ban_changes")
     report = write_and_reload(B.additions(changes), run_folder(spark, "add_bans") + "/requests")
     appended = B.entries(bans, changes).drop("since", "since_at")
-    appended.write.parquet(run_folder(spark, "add_bans") + "/snapshot")
+    write_ban_snapshot(appended, run_folder(spark, "add_bans") + "/snapshot")
     return report
 
 
@@ -47,7 +48,7 @@ def remove_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     bans, changes = tables(spark, data_dir, "bans", "ban_changes")
     folder = run_folder(spark, "remove_bans")
     left = B.lifetimes(bans, changes, include_adds=False).where(F.col("removed_by").isNull())
-    left.select("position", *B.TEXT_FIELDS, "added_at").write.parquet(folder + "/snapshot")
+    write_ban_snapshot(left.select("position", *B.TEXT_FIELDS, "added_at"), folder + "/snapshot")
     report = B.removal_report(bans, changes)
     cumulative = running_sum(report, ["position"], "removed", "_removed_so_far")
     total = F.lit(bans.count())

@@ -133,23 +133,38 @@ def recommendation_stream(spark: SparkSession, data_dir: str, generated_at=None)
 def query_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative per-query searches and distinct users over the search stream.
 
-    The streaming state is one counter per (query, user); each trigger folds
-    the complete state into per-query totals and overwrites the result.
+    Two update-mode streaming aggregations keep the totals: searches per
+    query, and distinct (query, user) pairs counted per query. Each trigger
+    appends only the groups it changed, tagged with the batch id, to a
+    changelog; the current figures are the latest entry per query. Work per
+    trigger follows the changed groups, not the whole state.
     """
     folder = run_folder(spark, "query_popularity_stream")
     stream = distinct_record_stream(topic_stream(spark, data_dir, "search_messages"))
     decoded = R.with_parsed(stream).select(
         "kind", *[c.alias(n) for n, c in R.search_columns().items() if n in ("user_id", "query")])
-    pairs = (decoded.where((F.col("kind") == "object") & F.col("query").isNotNull())
-             .groupBy("query", "user_id").agg(F.count(F.lit(1)).alias("n")))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("query").agg(
-            F.sum("n").cast("bigint").alias("search_count"),
-            F.count("user_id").cast("bigint").alias("unique_users"))
-        totals.write.mode("overwrite").parquet(folder + "/popularity")
-    _run(pairs.writeStream.outputMode("complete").foreachBatch(per_batch), folder + "/checkpoint")
-    return spark.read.parquet(folder + "/popularity")
+    searches = decoded.where((F.col("kind") == "object") & F.col("query").isNotNull())
+
+    def changelog(name: str):
+        def per_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                _batch_path(f"{folder}/{name}", batch_id))
+        return per_batch
+
+    counts = searches.groupBy("query").agg(F.count(F.lit(1)).alias("n"))
+    users = (searches.where(F.col("user_id").isNotNull()).dropDuplicates(["query", "user_id"])
+             .groupBy("query").agg(F.count(F.lit(1)).alias("n")))
+    for name, agg in (("searches", counts), ("users", users)):
+        _run(agg.writeStream.outputMode("update").foreachBatch(changelog(name)),
+             f"{folder}/checkpoint_{name}")
+
+    def latest(name: str, out: str) -> DataFrame:
+        log = spark.read.parquet(f"{folder}/{name}")
+        return log.groupBy("query").agg(F.max_by("n", "batch_id").cast("bigint").alias(out))
+    return (latest("searches", "search_count")
+            .join(latest("users", "unique_users"), "query", "left")
+            .select("query", "search_count",
+                    F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users")))
 
 
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

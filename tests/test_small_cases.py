@@ -99,3 +99,21 @@ def test_plain_decimal(spark):
     df = spark.createDataFrame([(3.0,), (0.9125,), (1e11,), (1.5e-7,), (-2.25,)], "x double")
     assert [r[0] for r in df.select(plain_decimal(F.col("x"))).collect()] == [
         "3", "0.9125", "100000000000", "0.00000015", "-2.25"]
+
+
+def test_product_card_defaults(spark):
+    from souk.functions.fmt import product_card
+    df = spark.createDataFrame([(1, None, None, None, None, None), (2, "Чайник", 10.5, "RUB", "X", "Дом")],
+                               "r int, n string, a double, c string, b string, k string")
+    cards = [r[0] for r in df.select(product_card(*[F.col(c) for c in df.columns])).collect()]
+    assert cards[0] == "1. Без названия\n   Цена: Не указана \n   Бренд: Не указан\n   Категория: Не указана"
+    assert cards[1] == "2. Чайник\n   Цена: 10.5 RUB\n   Бренд: X\n   Категория: Дом"
+
+
+def test_recommendation_requests_keep_supplied_values(spark, odd):
+    from souk.plans.recommend import recommendation_requests
+    rows = recommendation_requests(spark, odd).collect()
+    assert rows and all(r.key == r.user_id and r.request_id for r in rows)
+    assert all(None not in r.preferences.values() for r in rows if r.preferences)
+    again = {(r.partition, r.offset): r.request_id for r in recommendation_requests(spark, odd).collect()}
+    assert again == {(r.partition, r.offset): r.request_id for r in rows}
