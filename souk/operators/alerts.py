@@ -163,36 +163,44 @@ def conditions(samples: DataFrame, rules: DataFrame, step: int = STEP_SECONDS,
     return thr.unionByName(two).unionByName(rate)
 
 
-# Ticks per chunk when finding run starts (2048 ticks of 15 s, about 8.5 hours).
+# Ticks per chunk when looking back for the latest marker (about 8.5 hours of 15 s ticks).
 RUN_CHUNK_TICKS = 2048
 
 
+def latest_marker(df: DataFrame, keys: list[str], idx: str, marker: str, out: str,
+                  chunk: int = RUN_CHUNK_TICKS) -> DataFrame:
+    """For every row, the greatest ``marker`` at or before its ``idx`` within ``keys``.
+
+    Inside a chunk of ``chunk`` consecutive indexes a window finds it; a
+    marker from an earlier chunk is carried through a per-chunk summary (one
+    row per chunk). No task ever holds more than one chunk of a key.
+    """
+    c = df.withColumn("_c", F.floor(F.col(idx) / chunk))
+    within = Window.partitionBy(*keys, "_c").orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
+    c = c.withColumn("_local", F.max(marker).over(within))
+    per_chunk = c.groupBy(*keys, "_c").agg(F.max(marker).alias("_chunk_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.withColumn("_carry", F.max("_chunk_max").over(earlier)).drop("_chunk_max")
+    return (c.join(carried, [*keys, "_c"], "left")
+            .withColumn(out, F.coalesce("_local", "_carry"))
+            .drop("_c", "_local", "_carry"))
+
+
 def runs(conds: DataFrame, step: int = STEP_SECONDS, chunk: int = RUN_CHUNK_TICKS) -> DataFrame:
     """True ticks with the start of their run of consecutive true ticks (``active_since``).
 
     A run starts at a true tick whose previous tick is not true (an anti
-    join). A tick's run start is the latest start at or before it: found
-    inside its time chunk by a window over at most ``chunk`` ticks, or else
-    carried from earlier chunks through a per-chunk summary, so no task ever
-    holds a whole series.
+    join); a tick's run start is the latest start at or before it.
     """
     keys = ["rule_id", "lk"]
     true = conds.where("cond").withColumn("_i", F.floor(F.unix_seconds("tick") / step))
     prev = true.select(*keys, (F.col("_i") + 1).alias("_i"))
     starts = true.select(*keys, "_i").join(prev, [*keys, "_i"], "left_anti") \
                  .withColumn("_start", F.col("_i"))
-    marked = (true.join(starts, [*keys, "_i"], "left")
-              .withColumn("_c", F.floor(F.col("_i") / chunk)))
-    within = Window.partitionBy(*keys, "_c").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
-    marked = marked.withColumn("_local", F.max("_start").over(within))
-    per_chunk = marked.groupBy(*keys, "_c").agg(F.max("_start").alias("_chunk_start"))
-    earlier = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.withColumn("_carry", F.max("_chunk_start").over(earlier)).drop("_chunk_start")
-    out = marked.join(carried, [*keys, "_c"], "left")
-    start_i = F.coalesce("_local", "_carry")
-    return (out.withColumn("active_since", F.timestamp_seconds(start_i * step))
-            .withColumn("_g", start_i)
-            .drop("_i", "_start", "_c", "_local", "_carry"))
+    marked = true.join(starts, [*keys, "_i"], "left")
+    found = latest_marker(marked, keys, "_i", "_start", "_g", chunk)
+    return (found.withColumn("active_since", F.timestamp_seconds(F.col("_g") * step))
+            .drop("_i", "_start"))
 
 
 def states(conds: DataFrame, rules: DataFrame, step: int = STEP_SECONDS) -> DataFrame:
@@ -223,26 +231,28 @@ def episodes(st: DataFrame, step: int = STEP_SECONDS) -> DataFrame:
         F.col("_f.value").alias("value"))
 
 
-def notifications(firing: DataFrame, rule_names: DataFrame) -> DataFrame:
+def notifications(firing: DataFrame, rule_names: DataFrame, step: int = STEP_SECONDS) -> DataFrame:
     """Notices per rule name: first, on change, and repeated while unchanged.
 
     ``firing`` holds (rule_id, lk, tick) of firing ticks. The alert group of
     a rule name at a tick is the sorted set of its firing series; a group
     that appears is announced after the group wait, a changed group at the
-    next group interval, an unchanged one every repeat interval.
+    next group interval, an unchanged one every repeat interval. The
+    previous tick's group comes from an equi-join on (name, tick - step), and
+    each tick finds the change that opened its episode by a chunked look-back.
     """
     named = firing.join(bounded_broadcast(rule_names), "rule_id")
-    groups = named.groupBy("rule_name", "tick").agg(F.array_sort(F.collect_set("lk")).alias("alerts"))
-    w = Window.partitionBy("rule_name").orderBy("tick")
-    prev_tick = F.lag("tick").over(w)
-    prev_alerts = F.lag("alerts").over(w)
-    step_gap = F.unix_seconds("tick") - F.unix_seconds(prev_tick)
-    marked = groups.withColumn("_new", prev_tick.isNull() | (step_gap > STEP_SECONDS)) \
-                   .withColumn("_changed", ~F.col("_new") & (prev_alerts != F.col("alerts")))
-    marked = marked.withColumn("_episode", F.sum(F.when(F.col("_new") | F.col("_changed"), 1).otherwise(0)).over(w))
-    spans = marked.groupBy("rule_name", "_episode").agg(
+    groups = (named.groupBy("rule_name", "tick").agg(F.array_sort(F.collect_set("lk")).alias("alerts"))
+              .withColumn("_i", F.floor(F.unix_seconds("tick") / step)))
+    prev = groups.select("rule_name", (F.col("_i") + 1).alias("_i"), F.col("alerts").alias("_prev"))
+    marked = (groups.join(prev, ["rule_name", "_i"], "left")
+              .withColumn("_new", F.col("_prev").isNull())
+              .withColumn("_open", F.when(F.col("_new") | (F.col("_prev") != F.col("alerts")), F.col("_i"))))
+    found = latest_marker(marked, ["rule_name"], "_i", "_open", "_episode")
+    spans = found.groupBy("rule_name", "_episode").agg(
         F.min("tick").alias("start"), F.max("tick").alias("end"),
-        F.first("alerts").alias("alerts"), F.max(F.col("_new").cast("int")).alias("_is_new"))
+        F.first("alerts").alias("alerts"),
+        F.max(F.when(F.col("_i") == F.col("_episode"), F.col("_new").cast("int"))).alias("_is_new"))
     wait = F.when(F.col("_is_new") == 1, GROUP_WAIT_SECONDS).otherwise(GROUP_INTERVAL_SECONDS)
     first_at = F.col("start") + F.make_interval(secs=wait.cast("decimal(18,6)"))
     repeats = F.sequence(F.lit(0), F.floor((F.unix_seconds("end") - F.unix_seconds("start"))

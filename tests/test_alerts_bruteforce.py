@@ -126,3 +126,35 @@ def test_monitoring_summary_counts_firing_at_instant(spark, sf001):
                    if re.fullmatch("up|.*_count", r.metric))[:5]
     assert row.metric_names == names
     assert AL.STEP_SECONDS == 15
+
+
+def test_notifications_follow_group_changes(spark):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    from souk.operators import alerts as AL
+    base = datetime(2026, 3, 1)
+    a = [("job", "a")]
+    b = [("job", "b")]
+    # made-up firing ticks: series a for 2 hours, series b joins after 10 minutes,
+    # then a gap and a new episode
+    rows = [(1, a, base + timedelta(seconds=15 * i)) for i in range(480)]
+    rows += [(1, b, base + timedelta(seconds=15 * i)) for i in range(40, 60)]
+    rows += [(1, a, base + timedelta(hours=3))]
+    firing = spark.createDataFrame(rows, "rule_id bigint, lk array<struct<key:string,value:string>>, tick timestamp")
+    names = spark.createDataFrame([(1, "r")], "rule_id bigint, rule_name string")
+    got = sorted((r.notified_at, r.reason, r.alert_count)
+                 for r in AL.notifications(firing, names).collect())
+    t = lambda s: base + timedelta(seconds=s)
+    assert got == [(t(10), "first", 1), (t(600 + 10), "changed", 2), (t(900 + 10), "changed", 1),
+                   (t(900 + 10 + 3600), "repeat", 1), (t(3 * 3600 + 10), "first", 1)]
+    chunked = sorted(map(tuple, AL.latest_marker(
+        firing.withColumn("_i", F.floor(F.unix_seconds("tick") / 15))
+              .withColumn("_m", F.when(F.col("_i") % 97 == 0, F.col("_i"))),
+        ["rule_id"], "_i", "_m", "o", chunk=5).select("_i", "o").collect()))
+    whole = sorted(map(tuple, AL.latest_marker(
+        firing.withColumn("_i", F.floor(F.unix_seconds("tick") / 15))
+              .withColumn("_m", F.when(F.col("_i") % 97 == 0, F.col("_i"))),
+        ["rule_id"], "_i", "_m", "o", chunk=10**9).select("_i", "o").collect()))
+    assert chunked == whole
