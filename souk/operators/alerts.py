@@ -189,18 +189,32 @@ def latest_marker(df: DataFrame, keys: list[str], idx: str, marker: str, out: st
 def runs(conds: DataFrame, step: int = STEP_SECONDS, chunk: int = RUN_CHUNK_TICKS) -> DataFrame:
     """True ticks with the start of their run of consecutive true ticks (``active_since``).
 
-    A run starts at a true tick whose previous tick is not true (an anti
-    join); a tick's run start is the latest start at or before it.
+    Ticks are cut into chunks of ``chunk`` consecutive tick indexes. Inside a
+    chunk a window compares each true tick with the one before it: a gap
+    starts a run. Whether a chunk's first true tick starts a run, and which
+    start a chunk inherits, comes from a summary with one row per chunk, so
+    no task holds more than one chunk of a series and the condition rows are
+    shuffled once.
     """
     keys = ["rule_id", "lk"]
-    true = conds.where("cond").withColumn("_i", F.floor(F.unix_seconds("tick") / step))
-    prev = true.select(*keys, (F.col("_i") + 1).alias("_i"))
-    starts = true.select(*keys, "_i").join(prev, [*keys, "_i"], "left_anti") \
-                 .withColumn("_start", F.col("_i"))
-    marked = true.join(starts, [*keys, "_i"], "left")
-    found = latest_marker(marked, keys, "_i", "_start", "_g", chunk)
+    true = (conds.where("cond").withColumn("_i", F.floor(F.unix_seconds("tick") / step))
+            .withColumn("_c", F.floor(F.col("_i") / chunk)))
+    w = Window.partitionBy(*keys, "_c").orderBy("_i")
+    prev = F.lag("_i").over(w)
+    marked = true.withColumn("_start", F.when(prev.isNotNull() & (prev != F.col("_i") - 1), F.col("_i")))
+    marked = marked.withColumn("_local", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    cw = Window.partitionBy(*keys).orderBy("_c")
+    prev_hi = F.lag("_hi").over(cw)
+    chunks = (marked.groupBy(*keys, "_c")
+              .agg(F.min("_i").alias("_lo"), F.max("_i").alias("_hi"), F.max("_start").alias("_inner"))
+              .withColumn("_first", F.when(prev_hi.isNull() | (prev_hi != F.col("_lo") - 1), F.col("_lo")))
+              .withColumn("_last", F.coalesce("_inner", "_first")))
+    chunks = chunks.withColumn(
+        "_carry", F.max("_last").over(cw.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*keys, "_c", "_first", "_carry")
+    found = marked.join(chunks, [*keys, "_c"]).withColumn("_g", F.coalesce("_local", "_first", "_carry"))
     return (found.withColumn("active_since", F.timestamp_seconds(F.col("_g") * step))
-            .drop("_i", "_start"))
+            .drop("_i", "_c", "_start", "_local", "_first", "_carry"))
 
 
 def states(conds: DataFrame, rules: DataFrame, step: int = STEP_SECONDS) -> DataFrame:

@@ -109,8 +109,17 @@ def test_run_starts_carry_across_chunks(spark):
 
     def starts(chunk):
         return sorted((r.lk, r.tick, r.active_since) for r in AL.runs(conds, chunk=chunk).collect())
-    assert starts(4) == starts(1_000_000)
-    assert starts(3) == starts(1_000_000)
+
+    want = []
+    for lk in ("a", "b"):
+        since = None
+        for _, key, tick, _, cond in sorted((r for r in rows if r[1] == lk), key=lambda r: r[2]):
+            since = (since or tick) if cond else None
+            if cond:
+                want.append((lk, tick, since))
+    want.sort()
+    for chunk in (1, 2, 3, 4, 7, 1_000_000):
+        assert starts(chunk) == want, chunk
 
 
 def test_monitoring_summary_counts_firing_at_instant(spark, sf001):
