@@ -117,3 +117,28 @@ def test_recommendation_requests_keep_supplied_values(spark, odd):
     assert all(None not in r.preferences.values() for r in rows if r.preferences)
     again = {(r.partition, r.offset): r.request_id for r in recommendation_requests(spark, odd).collect()}
     assert again == {(r.partition, r.offset): r.request_id for r in rows}
+
+
+def test_top_five_with_a_hot_price_matches_all_pairs(spark):
+    from pyspark.sql import Window
+    # Made-up catalog: most products share one price, so a budget bucket is hot.
+    cats, brands = ["Аудио", "Спорт", None], ["Alpha", "Beta", "Gamma", None]
+    rows = []
+    for i in range(200):
+        price = 1000.0 if i % 5 != 0 else 500.0 + 7.0 * i
+        rows.append((i, f"p{i}", cats[i % 3], brands[i % 4],
+                     None if i == 7 else {"amount": price, "currency": "RUB"}, None))
+    catalog = spark.createDataFrame(
+        rows, "position bigint, product_id string, category string, brand string, "
+              "price struct<amount:double,currency:string>, sku string")
+    products = RC.scorable_products(catalog)
+    prefs = [(c, b, m) for c in ("аудио", None) for b in ("beta", None)
+             for m in (999.99, 1000.0, 1000.01, 600.0, None)]
+    t = RC.preference_tuples(spark.createDataFrame(prefs, "category string, brand string, max_price double"))
+    got = sorted(((r.pc, r.pb, r.m, r.rank, r.product_id) for r in
+                  RC.top_matches(products, t, RC.price_boundaries(products, buckets=16)).collect()), key=repr)
+    pairs = RC._scored(t.crossJoin(products)).where(F.col("score") > 30)
+    w = Window.partitionBy("pc", "pb", "m").orderBy(F.col("score").desc(), "position")
+    want = sorted(((r.pc, r.pb, r.m, r.rank, r.product_id) for r in
+                   pairs.withColumn("rank", F.row_number().over(w)).where("rank <= 5").collect()), key=repr)
+    assert got == want and len(want) > 20
