@@ -53,7 +53,10 @@ def answer_searches(spark: SparkSession, data_dir: str, n: int = DEFAULT_LIMIT)
     searches = search_events(records).select("partition", "offset", "query",
                                              F.lower("query").alias("q"))
     texts = _approved_texts(spark, data_dir)
-    queries = searches.select("q").distinct()
+    # The distinct queries are written once: the size checks below and the
+    # match join read that small table instead of parsing the topic again.
+    queries = write_and_reload(searches.select("q").distinct(),
+                               run_folder(spark, "answer_searches") + "/queries")
     top = (S.first_hits(S.query_matches(texts, queries), n)
            .join(texts.select("position", "product_id"), "position"))
     # ``top`` holds at most n rows per distinct query: bounded by the query count.
@@ -69,7 +72,10 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = search_events(records)
     per_query = searches.groupBy("query").agg(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users"))
-    per_query = per_query.withColumn("q", F.lower("query"))
+    # Per-query figures are written once: the matcher's size checks and the
+    # final join read them instead of parsing the search topic again.
+    per_query = write_and_reload(per_query.withColumn("q", F.lower("query")),
+                                 run_folder(spark, "search_hit_counts") + "/per_query")
     texts = _approved_texts(spark, data_dir)
     hits = (S.query_matches(texts, per_query.select("q").distinct())
             .groupBy("q").agg(F.count(F.lit(1)).alias("hits")))
