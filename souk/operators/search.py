@@ -3,8 +3,9 @@
 One query is a plain filter. Many queries at once use a character n-gram
 index instead of comparing every query with every product: each query is
 joined only to the products holding its rarest n-gram, and those
-candidates are verified with the literal containment test. Results are
-exact; work follows the candidate count, not queries x products.
+candidates are verified with the literal containment test. The index
+keeps only grams that some query holds and is built once per call. Results
+are exact; work follows the candidate count, not queries x products.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Window
 
 from souk.functions.text import contains_literal, searchable_text
 from souk.operators.joins import BROADCAST_ROW_LIMIT, spread
+from souk.session import checkpoint_root
 
 # Longest n-gram indexed; shorter queries are looked up by their whole text.
 GRAM = 3
@@ -62,9 +64,16 @@ def query_matches(texts: DataFrame, queries: DataFrame) -> DataFrame:
     """
     # At most one rarest gram per query: the query count bounds that side.
     few_queries = queries.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    index = gram_index(texts)
+    qgrams = _query_grams(queries)
+    wanted = qgrams.select("gram").distinct()
+    few_grams = wanted.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    # Only grams some query holds can pick candidates. The filtered index is
+    # checkpointed so the texts are exploded once for both its uses below.
+    checkpoint_root(texts.sparkSession)
+    index = gram_index(texts).join(F.broadcast(wanted) if few_grams else wanted, "gram", "left_semi") \
+        .checkpoint()
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    qgrams = _query_grams(queries).join(freq, "gram", "left")
+    qgrams = qgrams.join(freq, "gram", "left")
     # A gram absent from every text means the query cannot match anything.
     rarest = (qgrams.groupBy("q")
               .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram"),

@@ -142,3 +142,16 @@ def test_top_five_with_a_hot_price_matches_all_pairs(spark):
     want = sorted(((r.pc, r.pb, r.m, r.rank, r.product_id) for r in
                    pairs.withColumn("rank", F.row_number().over(w)).where("rank <= 5").collect()), key=repr)
     assert got == want and len(want) > 20
+
+
+def test_many_query_search_matches_plain_containment(spark):
+    from souk.operators import search as S
+    # Made-up product texts and queries, with wildcard characters, Cyrillic and spacing.
+    texts = ["abc xyz", "50% off_sale", "чайник электрический", "", "a  b", "xabcx", "ab bx"]
+    queries = ["", "a", "ab", "abc", "abx", "%", "_s", "чайник", "ик э", "  ", "a  b",
+               "abc xyz and more", "zzz", "x"]
+    t = spark.createDataFrame(list(enumerate(texts)), "position bigint, text string")
+    q = spark.createDataFrame([(x,) for x in queries], "q string")
+    got = sorted((r.q, r.position) for r in S.query_matches(t, q).collect())
+    want = sorted((x, i) for x in queries for i, text in enumerate(texts) if x in text)
+    assert got == want
