@@ -82,16 +82,50 @@ def align(points: DataFrame, keys: list[str], step: int = STEP_SECONDS,
                          F.col("_l.value").alias("value"), F.col("_l.ts").alias("sample_ts"))
 
 
-def _increase_rate(points: Column) -> Column:
-    """Per-second increase over a time-sorted array<struct<ts_us,value>>, resets to zero."""
-    n = F.size(points)
-    inc = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0),
-        lambda acc, i: acc + F.when(
-            points[i]["value"] >= points[i - 1]["value"],
-            points[i]["value"] - points[i - 1]["value"]).otherwise(points[i]["value"]))
-    span = (points[n - 1]["ts_us"] - points[0]["ts_us"]) / F.lit(float(_US))
-    return F.when(n >= 2, inc / span)
+def with_previous(points: DataFrame, keys: list[str], step: int = STEP_SECONDS) -> DataFrame:
+    """Add ``ts_us``, the previous sample's time ``prev_ts_us`` and the counter increase ``delta``.
+
+    ``points`` has keys, lk, ts, value with one value per ts. The increase
+    over the previous sample treats a drop as a reset to zero; the first
+    sample of a series has none. Predecessors are found by a window per
+    (series, step-long time bucket); a bucket's first sample takes the last
+    sample of the latest earlier bucket from a one-row-per-bucket summary,
+    so a dense series is split by time rather than held by one task.
+    """
+    p = (points.withColumn("ts_us", F.unix_micros("ts"))
+         .withColumn("_b", F.floor(F.col("ts_us") / F.lit(step * _US))))
+    w = Window.partitionBy(*keys, "lk", "_b").orderBy("ts_us")
+    p = p.withColumn("_pts", F.lag("ts_us").over(w)).withColumn("_pv", F.lag("value").over(w))
+    bw = Window.partitionBy(*keys, "lk").orderBy("_b")
+    carried = (p.groupBy(*keys, "lk", "_b")
+               .agg(F.max_by(F.struct("ts_us", "value"), "ts_us").alias("_last"))
+               .withColumn("_carry", F.lag("_last").over(bw)).select(*keys, "lk", "_b", "_carry"))
+    j = p.join(carried, [*keys, "lk", "_b"])
+    in_bucket = F.col("_pts").isNotNull()
+    prev_ts = F.when(in_bucket, F.col("_pts")).otherwise(F.col("_carry.ts_us"))
+    prev_v = F.when(in_bucket, F.col("_pv")).otherwise(F.col("_carry.value"))
+    delta = F.when(prev_ts.isNotNull(), F.when(F.col("value") >= prev_v, F.col("value") - prev_v)
+                                         .otherwise(F.col("value")))
+    return (j.withColumn("prev_ts_us", prev_ts).withColumn("delta", delta)
+            .drop("_b", "_pts", "_pv", "_carry"))
+
+
+def _rate_parts(ts_us: Column, window_start_us: Column) -> list[Column]:
+    """Aggregates over the samples in a window (start, t]; see ``_rate``.
+
+    A sample's increase counts only when its predecessor is inside the
+    window too, so the window's first sample adds nothing.
+    """
+    inside = F.col("prev_ts_us") > window_start_us
+    return [F.count(F.lit(1)).alias("_n"),
+            F.sum(F.when(inside, F.col("delta")).otherwise(F.lit(0.0))).alias("_inc"),
+            F.min(ts_us).alias("_lo"), F.max(ts_us).alias("_hi")]
+
+
+def _rate() -> Column:
+    """Per-second increase: needs two samples; no extrapolation to the window's edges."""
+    span = (F.col("_hi") - F.col("_lo")) / F.lit(float(_US))
+    return F.when(F.col("_n") >= 2, F.col("_inc") / span)
 
 
 def rate_at_samples(points: DataFrame, keys: list[str], range_col: str) -> DataFrame:
@@ -99,36 +133,38 @@ def rate_at_samples(points: DataFrame, keys: list[str], range_col: str) -> DataF
 
     Points meet only the targets of their own and the next time bucket
     (bucket width = range), which bounds every group by the samples of two
-    ranges.
+    ranges; the rate itself is a sum, a count, a minimum and a maximum.
     """
     rng = F.col(range_col) * F.lit(_US)
-    p = points.withColumn("ts_us", F.unix_micros("ts")).withColumn("b", F.floor(F.col("ts_us") / rng))
-    members = p.select(*keys, "lk", range_col, F.col("ts_us").alias("m_ts"), F.col("value").alias("m_v"),
+    p = with_previous(points, keys).withColumn("b", F.floor(F.col("ts_us") / rng))
+    members = p.select(*keys, "lk", range_col, F.col("ts_us").alias("m_ts"), "delta", "prev_ts_us",
                        F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("b"))
     targets = p.select(*keys, "lk", range_col, "b", "ts_us")
     pairs = targets.join(members, [*keys, "lk", range_col, "b"]).where(
         (F.col("m_ts") > F.col("ts_us") - rng) & (F.col("m_ts") <= F.col("ts_us")))
-    grouped = pairs.groupBy(*keys, "lk", "ts_us").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("m_ts").alias("ts_us"), F.col("m_v").alias("value"))))
-         .alias("_pts"))
-    return grouped.select(*keys, "lk", F.timestamp_micros("ts_us").alias("ts"),
-                          _increase_rate(F.col("_pts")).alias("rate"))
+    grouped = pairs.groupBy(*keys, "lk", "ts_us").agg(*_rate_parts(F.col("m_ts"), F.col("ts_us") - rng))
+    return grouped.select(*keys, "lk", F.timestamp_micros("ts_us").alias("ts"), _rate().alias("rate"))
 
 
 def rate_at_ticks(points: DataFrame, keys: list[str], range_col: str,
                   step: int = STEP_SECONDS) -> DataFrame:
-    """Counter rate at every tick t over (t - range, t]; NULL-free rows only."""
+    """Counter rate at every tick t over (t - range, t]; NULL-free rows only.
+
+    Each sample is fanned out to the ticks whose window holds it and the
+    rate's parts are aggregated per (series, tick), partially before the
+    shuffle, so no group is ever collected into a list.
+    """
     rng_us = F.col(range_col) * F.lit(_US)
-    ts_us = F.unix_micros("ts")
+    d = with_previous(points, keys, step)
+    ts_us = F.col("ts_us")
     first_tick = F.ceil(ts_us / F.lit(step * _US)) * F.lit(step * _US)
     last_tick = ts_us + rng_us - F.lit(1)
-    fanned = points.withColumn("tick_us", F.explode(
+    fanned = d.withColumn("tick_us", F.explode(
         F.sequence(first_tick, F.greatest(first_tick, last_tick), F.lit(step * _US)))) \
         .where(F.col("tick_us") <= last_tick)
-    grouped = fanned.groupBy(*keys, "lk", "tick_us").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("ts_us"), "value"))).alias("_pts"))
+    grouped = fanned.groupBy(*keys, "lk", "tick_us").agg(*_rate_parts(ts_us, F.col("tick_us") - rng_us))
     return grouped.select(*keys, "lk", F.timestamp_micros("tick_us").alias("tick"),
-                          _increase_rate(F.col("_pts")).alias("value")).where(F.col("value").isNotNull())
+                          _rate().alias("value")).where(F.col("value").isNotNull())
 
 
 def conditions(samples: DataFrame, rules: DataFrame, step: int = STEP_SECONDS,
@@ -155,8 +191,8 @@ def conditions(samples: DataFrame, rules: DataFrame, step: int = STEP_SECONDS,
                     .otherwise(compare(F.col("op"), F.col("value"), F.col("other_value"))),
                    F.lit(False)).alias("cond"))
     rate_rules = rule_cols.where(F.col("kind") == "rate")
-    rate_points = main.join(bounded_broadcast(rate_rules), "rule_id")
-    rates = rate_at_ticks(rate_points, ["rule_id", "op", "threshold"], "range_seconds", step)
+    rate_points = main.join(bounded_broadcast(rate_rules.select("rule_id", "range_seconds")), "rule_id")
+    rates = rate_at_ticks(rate_points, ["rule_id"], "range_seconds", step).join(r, "rule_id")
     rate = rates.select("rule_id", "lk", "tick", "value",
                         F.coalesce(compare(F.col("op"), F.col("value"), F.col("threshold")),
                                    F.lit(False)).alias("cond"))

@@ -167,3 +167,52 @@ def test_notifications_follow_group_changes(spark):
               .withColumn("_m", F.when(F.col("_i") % 97 == 0, F.col("_i"))),
         ["rule_id"], "_i", "_m", "o", chunk=10**9).select("_i", "o").collect()))
     assert chunked == whole
+
+
+def _expected_rates(samples, rules):
+    rows = set()
+    for rule in rules:
+        if rule.kind != "rate":
+            continue
+        for key, pts in _selected(samples, rule, rule.metric).items():
+            for t in pts:
+                r = _rate(pts, t, rule.range_seconds)
+                rows.add((rule.rule_id, key, t, None if r is None else round(r, 6)))
+    return rows
+
+
+def _got_rates(df):
+    return {(r.rule_id, tuple(sorted(r.labels.items())), int(r.ts.timestamp() * 10**6),
+             None if r.rate is None else round(r.rate, 6)) for r in df.collect()}
+
+
+def test_counter_rate_matches_direct_evaluation(spark, sf001, odd):
+    for folder in (sf001, odd):
+        samples = spark.read.parquet(f"{folder}/metric_samples.parquet").collect()
+        rules = spark.read.parquet(f"{folder}/alert_rules.parquet").collect()
+        assert _got_rates(AP.counter_rate(spark, folder)) == _expected_rates(samples, rules)
+
+
+def test_counter_rate_of_a_dense_series_with_resets(spark):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    from souk.operators import alerts as AL
+    base = datetime(2026, 3, 1)
+    # made-up counter sampled every 2 s: it climbs, resets twice and repeats a timestamp
+    values = [float((i * 7) % 50) for i in range(400)]
+    rows = [(1, "a", base + timedelta(seconds=2 * i), v) for i, v in enumerate(values)]
+    rows.append((1, "a", base + timedelta(seconds=10), 999.0))
+    df = spark.createDataFrame(rows, "rule_id bigint, lk string, ts timestamp, value double") \
+        .withColumn("range_seconds", F.lit(60))
+    points = AL.dedup_ticks(df.withColumn("labels", F.create_map(F.lit("k"), F.col("lk"))), ["rule_id"]) \
+        .withColumn("range_seconds", F.lit(60))
+    got = {(int(r.ts.timestamp() * 10**6), None if r.rate is None else round(r.rate, 6))
+           for r in AL.rate_at_samples(points, ["rule_id"], "range_seconds").collect()}
+    pts = {}
+    for _, _, ts, v in rows:
+        t = int(ts.timestamp() * 10**6)
+        pts[t] = max(pts.get(t, v), v)
+    want = {(t, None if (r := _rate(pts, t, 60)) is None else round(r, 6)) for t in pts}
+    assert got == want
