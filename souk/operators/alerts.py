@@ -131,19 +131,47 @@ def _rate() -> Column:
 def rate_at_samples(points: DataFrame, keys: list[str], range_col: str) -> DataFrame:
     """Counter rate at every sample time t over (t - range, t].
 
-    Points meet only the targets of their own and the next time bucket
-    (bucket width = range), which bounds every group by the samples of two
-    ranges; the rate itself is a sum, a count, a minimum and a maximum.
+    Samples are cut into buckets one range wide, so the window of a sample in
+    bucket b is a suffix of bucket b - 1 (after t - range) plus a prefix of
+    bucket b (up to t). Each sample also places a probe at t - range in
+    bucket b - 1. One pass per (series, bucket) gives running counts and
+    increase sums in ascending order (the prefix at a sample) and in
+    descending order (the suffix after a probe); the probe then meets its own
+    sample by an equi-join. No sample is paired with others, so the work per
+    bucket grows linearly with its samples.
     """
     rng = F.col(range_col) * F.lit(_US)
-    p = with_previous(points, keys).withColumn("b", F.floor(F.col("ts_us") / rng))
-    members = p.select(*keys, "lk", range_col, F.col("ts_us").alias("m_ts"), "delta", "prev_ts_us",
-                       F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("b"))
-    targets = p.select(*keys, "lk", range_col, "b", "ts_us")
-    pairs = targets.join(members, [*keys, "lk", range_col, "b"]).where(
-        (F.col("m_ts") > F.col("ts_us") - rng) & (F.col("m_ts") <= F.col("ts_us")))
-    grouped = pairs.groupBy(*keys, "lk", "ts_us").agg(*_rate_parts(F.col("m_ts"), F.col("ts_us") - rng))
-    return grouped.select(*keys, "lk", F.timestamp_micros("ts_us").alias("ts"), _rate().alias("rate"))
+    d = with_previous(points, keys).withColumn("b", F.floor(F.col("ts_us") / rng))
+    series = [*keys, "lk", range_col]
+    inc = F.coalesce(F.col("delta"), F.lit(0.0))
+    samples = d.select(*series, "b", "ts_us", inc.alias("inc"), F.lit(1).alias("_s"))
+    probes = d.select(*series, (F.col("b") - 1).alias("b"), (F.col("ts_us") - rng).alias("ts_us"),
+                      F.lit(0.0).alias("inc"), F.lit(0).alias("_s"))
+    rows = samples.unionByName(probes)
+    sample_pt = F.when(F.col("_s") == 1, F.struct("ts_us", "inc"))
+    # Ascending, a sample at the probe's time comes first (it lies outside the window).
+    up = Window.partitionBy(*series, "b").orderBy("ts_us", F.col("_s").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy(*series, "b").orderBy(F.col("ts_us").desc(), "_s") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        *series, "ts_us", "_s",
+        F.sum("_s").over(up).alias("_n_up"), F.sum("inc").over(up).alias("_inc_up"),
+        F.first(sample_pt, ignorenulls=True).over(up).alias("_first_up"),
+        F.coalesce(F.sum("_s").over(down), F.lit(0)).alias("_n_down"),
+        F.coalesce(F.sum("inc").over(down), F.lit(0.0)).alias("_inc_down"),
+        F.last(sample_pt, ignorenulls=True).over(down).alias("_first_down"))
+    own = rows.where(F.col("_s") == 1).select(*series, "ts_us", "_n_up", "_inc_up", "_first_up")
+    before = rows.where(F.col("_s") == 0).select(
+        *series, (F.col("ts_us") + rng).alias("ts_us"), "_n_down", "_inc_down", "_first_down")
+    j = own.join(before, [*series, "ts_us"])
+    first = F.coalesce(F.col("_first_down"), F.col("_first_up"))
+    n = F.col("_n_up") + F.col("_n_down")
+    # The window's first sample has its predecessor outside: its increase is left out.
+    total = F.col("_inc_up") + F.col("_inc_down") - first["inc"]
+    span = (F.col("ts_us") - first["ts_us"]) / F.lit(float(_US))
+    return j.select(*keys, "lk", F.timestamp_micros("ts_us").alias("ts"),
+                    F.when(n >= 2, total / span).alias("rate"))
 
 
 def rate_at_ticks(points: DataFrame, keys: list[str], range_col: str,
