@@ -9,7 +9,7 @@ from souk import schemas
 from souk.operators import bans as B
 from souk.operators import records as R
 from souk.operators.joins import number_rows, running_sum
-from souk.plans.common import tables, write_and_reload
+from souk.plans.common import records_sql, tables, write_and_reload
 from souk.session import run_folder
 from souk.sources.tables import read_optional, table_path
 from souk.sources.topics import write_ban_snapshot
@@ -116,3 +116,61 @@ SELECT position, accepted,
        CASE WHEN accepted THEN requested_at END AS added_at
 FROM b
 """
+
+# Change requests with their action normalized, and the entries that ever
+# join the list: stored entries (pos NULL, in force from the start) and
+# accepted additions (at least one non-empty key) from their request time.
+_LIST_ENTRIES_SQL = """
+ch AS (SELECT position, lower(trim(action)) AS act, product_id, sku, requested_at FROM ban_changes),
+entries AS (SELECT NULL::BIGINT AS pos, NULL::DOUBLE AS at, product_id, sku FROM bans
+            UNION ALL
+            SELECT position, requested_at, product_id, sku FROM ch
+            WHERE act = 'add' AND (coalesce(product_id, '') <> '' OR coalesce(sku, '') <> ''))
+"""
+
+# A removal request deletes entry e when it comes after e in replay order and
+# names e's product id or SKU (an empty or NULL argument names nothing).
+_REMOVES_ENTRY_SQL = """(r.act = 'remove' AND (e.pos IS NULL OR r.position > e.pos)
+     AND ((r.product_id <> '' AND e.product_id = r.product_id) OR (r.sku <> '' AND e.sku = r.sku)))"""
+
+REMOVE_BANS_SQL = """
+WITH rm AS (SELECT position, product_id, sku FROM ban_changes WHERE lower(trim(action)) = 'remove'),
+first_hit AS (SELECT b.position AS entry, min(rm.position) AS by_request
+              FROM bans b JOIN rm ON (rm.product_id <> '' AND b.product_id = rm.product_id)
+                                  OR (rm.sku <> '' AND b.sku = rm.sku)
+              GROUP BY b.position),
+per AS (SELECT rm.position, rm.product_id, rm.sku, count(first_hit.entry) AS removed
+        FROM rm LEFT JOIN first_hit ON first_hit.by_request = rm.position
+        GROUP BY rm.position, rm.product_id, rm.sku)
+SELECT position, product_id, sku, removed::BIGINT AS removed,
+       ((SELECT count(*) FROM bans) - sum(removed) OVER (ORDER BY position))::BIGINT AS remaining
+FROM per
+"""
+
+REFRESH_BANS_SQL = "WITH " + _LIST_ENTRIES_SQL + """,
+after AS (SELECT * FROM entries e WHERE NOT EXISTS (SELECT 1 FROM ch r WHERE """ + _REMOVES_ENTRY_SQL + """))
+SELECT 'before' AS snapshot, count(*)::BIGINT AS entries,
+       count(DISTINCT nullif(product_id, ''))::BIGINT AS banned_ids,
+       count(DISTINCT nullif(sku, ''))::BIGINT AS banned_skus
+FROM bans
+UNION ALL
+SELECT 'after', count(*)::BIGINT, count(DISTINCT nullif(product_id, ''))::BIGINT,
+       count(DISTINCT nullif(sku, ''))::BIGINT
+FROM after
+"""
+
+# At record time t, an entry is in force when it joined at or before t and no
+# removal request at or before t deleted it.
+MODERATE_AS_OF_SQL = "WITH " + records_sql("product_messages") + ", " + _LIST_ENTRIES_SQL + """,
+obj AS (SELECT partition, "offset", j->>'product_id' AS product_id, j->>'sku' AS sku,
+               timestamp, epoch(timestamp) AS t
+        FROM rec WHERE json_type(j) = 'OBJECT')
+SELECT partition, "offset", product_id, sku, timestamp,
+       EXISTS (SELECT 1 FROM entries e
+               WHERE (e.at IS NULL OR e.at <= o.t)
+                 AND ((e.product_id <> '' AND e.product_id = o.product_id)
+                      OR (e.sku <> '' AND e.sku = o.sku))
+                 AND NOT EXISTS (SELECT 1 FROM ch r
+                                 WHERE r.requested_at <= o.t AND """ + _REMOVES_ENTRY_SQL + """)) AS is_banned
+FROM obj o
+"""
