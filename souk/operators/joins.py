@@ -71,26 +71,17 @@ def number_rows(df: DataFrame, order_cols: list[str], out: str = "number",
                        partitions).drop("_one")
 
 
-# Inputs up to this estimated size may be spread over all task slots.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over all task slots before CPU-heavy per-row work.
 
     A table stored as one file with one row group scans as a single task, so
     per-row parsing would use one core. When the scan has fewer partitions
-    than the default parallelism and the optimizer's size estimate is small,
-    a round-robin repartition (a cheap shuffle of a small input) restores
-    parallelism. Large inputs, which scan as many partitions anyway, are
-    returned unchanged.
+    than the default parallelism, a round-robin repartition restores it; such
+    an input is at most one file split per slot, so the shuffle is small.
+    Large inputs scan as many partitions and, like streams, are returned
+    unchanged.
     """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    try:
-        if df.rdd.getNumPartitions() >= slots:
-            return df
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
+    if df.isStreaming:
         return df
-    return df.repartition(slots) if size <= max_bytes else df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
