@@ -215,3 +215,23 @@ best AS (SELECT *, row_number() OVER (PARTITION BY metric, labels, tick
 SELECT metric, labels, make_timestamp(tick) AS tick, value, make_timestamp(us) AS sample_ts
 FROM best WHERE rn = 1
 """
+
+# Counter rate at every sample time by a direct scan of each window: a sample
+# adds its increase over its predecessor only when that predecessor is in the
+# window too, so the window's first sample adds nothing.
+COUNTER_RATE_SQL = """
+WITH pts AS (SELECT s.rule_id, s.labels, s.ts, max(s.value) AS v, any_value(r.range_seconds) AS rng
+             FROM (""" + _SELECT_SQL.format(metric="metric") + """) s
+             JOIN alert_rules r ON s.rule_id = r.rule_id
+             WHERE s.kind = 'rate' GROUP BY s.rule_id, s.labels, s.ts),
+inc AS (SELECT *, lag(ts) OVER w AS prev_ts,
+               CASE WHEN v >= lag(v) OVER w THEN v - lag(v) OVER w ELSE v END AS inc
+        FROM pts WINDOW w AS (PARTITION BY rule_id, labels ORDER BY ts))
+SELECT a.rule_id, a.labels, a.ts,
+       CASE WHEN count(*) >= 2 THEN
+            sum(CASE WHEN b.prev_ts > a.ts - to_seconds(a.rng) THEN b.inc END)
+            / (epoch(a.ts) - epoch(min(b.ts))) END AS rate
+FROM inc a JOIN inc b ON a.rule_id = b.rule_id AND a.labels = b.labels
+                     AND b.ts > a.ts - to_seconds(a.rng) AND b.ts <= a.ts
+GROUP BY a.rule_id, a.labels, a.ts
+"""
