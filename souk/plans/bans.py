@@ -174,3 +174,16 @@ SELECT partition, "offset", product_id, sku, timestamp,
                                  WHERE r.requested_at <= o.t AND """ + _REMOVES_ENTRY_SQL + """)) AS is_banned
 FROM obj o
 """
+
+APPLY_BAN_CHANGES_SQL = """
+WITH ch AS (SELECT position, lower(trim(action)) AS act, nullif(product_id, '') AS product_id,
+                   nullif(sku, '') AS sku, nullif(name, '') AS name, nullif(reason, '') AS reason,
+                   requested_at FROM ban_changes),
+entries AS (SELECT 'list' AS source, position, NULL::BIGINT AS pos, product_id, sku, name, reason,
+                   added_at FROM bans
+            UNION ALL
+            SELECT 'change', position, position, product_id, sku, name, reason, requested_at FROM ch
+            WHERE act = 'add' AND (product_id IS NOT NULL OR sku IS NOT NULL))
+SELECT source, position, product_id, sku, name, reason, added_at FROM entries e
+WHERE NOT EXISTS (SELECT 1 FROM ch r WHERE """ + _REMOVES_ENTRY_SQL + """)
+"""
