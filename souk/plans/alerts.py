@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import alerts as AL
-from souk.operators.joins import bounded_broadcast
 from souk.plans.common import tables, write_and_reload
 from souk.session import run_folder
 
@@ -22,6 +21,9 @@ DEFAULT_SUMMARY_AT = "2026-03-10 12:00:00"
 SUMMARY_NAMES = 5
 
 
+# Rule fields are joined without a hint: the planner broadcasts the rules when
+# their size statistics are under spark.sql.autoBroadcastJoinThreshold (and
+# adaptive execution re-checks the measured size), else it shuffles both sides.
 def _inputs(spark: SparkSession, data_dir: str):
     return tables(spark, data_dir, "metric_samples", "alert_rules")
 
@@ -38,7 +40,7 @@ def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     thr = rules.where(F.col("kind") == "threshold")
     points = AL.dedup_ticks(AL.select_series(samples, thr), ["rule_id"])
     r = thr.select("rule_id", "op", "threshold")
-    return points.join(bounded_broadcast(r), "rule_id").select(
+    return points.join(r, "rule_id").select(
         "rule_id", AL.labels_of(F.col("lk")).alias("labels"), "ts", "value",
         F.coalesce(AL.compare(F.col("op"), F.col("value"), F.col("threshold")), F.lit(False))
          .alias("breached"))
@@ -51,7 +53,7 @@ def _paired(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     right = AL.dedup_ticks(AL.select_series(samples, rk, metric_col="other_metric"), ["rule_id"]) \
         .withColumnRenamed("value", "right_value")
     r = rk.select("rule_id", "op", "threshold")
-    return left.join(right, ["rule_id", "lk", "ts"]).join(bounded_broadcast(r), "rule_id")
+    return left.join(right, ["rule_id", "lk", "ts"]).join(r, "rule_id")
 
 
 def series_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, rules = _inputs(spark, data_dir)
     rr = rules.where(F.col("kind") == "rate")
     points = AL.dedup_ticks(AL.select_series(samples, rr), ["rule_id"]) \
-        .join(bounded_broadcast(rr.select("rule_id", "range_seconds")), "rule_id")
+        .join(rr.select("rule_id", "range_seconds"), "rule_id")
     rates = AL.rate_at_samples(points, ["rule_id"], "range_seconds")
     return rates.select("rule_id", AL.labels_of(F.col("lk")).alias("labels"), "ts", "rate")
 
@@ -107,7 +109,7 @@ def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firing ticks with severity, service and filled summary and description."""
     st, rules = _states(spark, data_dir)
     r = rules.select("rule_id", "severity", "service", "summary", "description")
-    firing = st.where(F.col("state") == "firing").join(bounded_broadcast(r), "rule_id")
+    firing = st.where(F.col("state") == "firing").join(r, "rule_id")
     return firing.select(
         "rule_id", AL.labels_of(F.col("lk")).alias("labels"), "tick", "severity", "service",
         AL.fill_template(F.col("summary"), F.col("lk"), F.col("value")).alias("summary"),
@@ -116,7 +118,7 @@ def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fired_alerts(st: DataFrame, rules: DataFrame) -> DataFrame:
     r = rules.select("rule_id", "rule_name", "severity", "service", F.col("summary").alias("_tpl"))
-    ep = AL.episodes(st).join(bounded_broadcast(r), "rule_id")
+    ep = AL.episodes(st).join(r, "rule_id")
     return ep.select(
         "rule_id", "rule_name", AL.labels_of(F.col("lk")).alias("labels"), "pending_since",
         "firing_since", "resolved_at", "severity", "service",

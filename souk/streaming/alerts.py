@@ -26,7 +26,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from souk import schemas
 from souk.operators import alerts as AL
-from souk.operators.joins import bounded_broadcast
 from souk.plans.common import tables
 from souk.session import run_folder, ship_package
 
@@ -180,7 +179,7 @@ def episode_stream(samples: DataFrame, rules: DataFrame, lateness: str = DEFAULT
 def annotate_episodes(episodes: DataFrame, rules: DataFrame) -> DataFrame:
     lk = F.from_json("lk", "array<struct<key:string,value:string>>")
     r = rules.select("rule_id", "rule_name", "severity", "service", F.col("summary").alias("_tpl"))
-    joined = episodes.join(bounded_broadcast(r), "rule_id")
+    joined = episodes.join(r, "rule_id")
     return joined.select(
         "rule_id", "rule_name", AL.labels_of(lk).alias("labels"), "pending_since", "firing_since",
         "resolved_at", "severity", "service",
