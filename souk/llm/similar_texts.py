@@ -4,9 +4,9 @@ Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold. All sets are put into one global order, rare shingles first, so two
 linked texts must share a shingle within a short prefix of both. The prefixes
 are dealt out by shingle; texts that meet there are compared exactly, by
-walking a prefix tree of the ordered sets. A first comparison with one text of
-each meeting joins most copies into groups; after it only members of different
-groups are compared, so a family of thousands of copies costs thousands of
+walking a prefix tree of the ordered sets. A few comparisons for each text
+join most copies into groups; after them only members of different groups are
+compared, so a family of thousands of copies costs thousands of
 comparisons, not millions, and no link between groups is missed.
 """
 
@@ -36,6 +36,11 @@ CELL_PARTS = 256
 # Texts compared with one other text by one task.
 GROUP_SIZE = 200
 
+# Turns of a few comparisons for every text, first with one text of its meeting,
+# then in small circles, before all texts that are still apart are compared.
+TURNS = 4
+CIRCLE = 8
+
 POSTING = np.dtype([("shingle", "<u8"), ("text_class", "<i8"), ("size", "<u4"), ("place", "<u4")])
 
 
@@ -147,10 +152,7 @@ def _prefixes(text_column: str, percent: int, buckets: int, shared):
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts that share a prefix shingle, one meeting for each set of texts that meets.
-
-    Each member comes with the first member of its meeting.
-    """
+    """Texts that share a prefix shingle, one meeting for each set of texts that meets."""
     rows = [np.frombuffer(x.as_buffer(), POSTING) for batch in batches for x in batch.column("postings")]
     if not rows:
         return
@@ -168,17 +170,12 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     order = np.lexsort((rows["text_class"], meeting))
     meeting, rows = meeting[order], rows[order]
-    new_meeting = np.r_[True, meeting[1:] != meeting[:-1]]
-    kept = np.flatnonzero(new_meeting | np.r_[True, rows["text_class"][1:] != rows["text_class"][:-1]])
-    place = np.minimum.reduceat(rows["place"], kept)
-    meeting, rows, new_meeting = meeting[kept], rows[kept], new_meeting[kept]
-    first = np.flatnonzero(new_meeting)[np.cumsum(new_meeting) - 1]
-    yield pa.record_batch([
-        pa.array(meeting.view(np.int64)),
-        pa.array(rows["text_class"]), pa.array(rows["size"].astype(np.int64)), pa.array(place.astype(np.int64)),
-        pa.array(rows["text_class"][first]), pa.array(rows["size"][first].astype(np.int64)),
-        pa.array(place[first].astype(np.int64))],
-        ["meeting", "text_class", "size", "place", "first_class", "first_size", "first_place"])
+    kept = np.flatnonzero(np.r_[True, (meeting[1:] != meeting[:-1])
+                                | (rows["text_class"][1:] != rows["text_class"][:-1])])
+    place, rows = np.minimum.reduceat(rows["place"], kept), rows[kept]
+    yield pa.record_batch([pa.array(meeting[kept].view(np.int64)), pa.array(rows["text_class"]),
+                           pa.array(rows["size"].astype(np.int64)), pa.array(place.astype(np.int64))],
+                          ["meeting", "text_class", "size", "place"])
 
 
 class PrefixTree:
@@ -246,7 +243,6 @@ def _links(pairs: DataFrame, owners: DataFrame, texts: DataFrame, percent: int,
     Only texts that stand in a pair are fetched. A text with many partners is
     compared in groups of bounded size.
     """
-    pairs = saved(pairs.distinct(), "similar-texts")
     groups = pairs.groupBy("first_class").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
     members = pairs.join(groups, "first_class") \
         .withColumn("part", F.pmod(F.xxhash64("text_class"), "groups"))
@@ -258,6 +254,43 @@ def _links(pairs: DataFrame, owners: DataFrame, texts: DataFrame, percent: int,
                  .applyInPandas(_compare(percent, shared), "left long, right long"), "similar-texts")
 
 
+def _firsts(members: DataFrame, *more: str) -> DataFrame:
+    """The members as the other side of a pair."""
+    return members.select("meeting", *more, *(F.col(c).alias(f"first_{c.removeprefix('text_')}")
+                                              for c in ("text_class", "size", "place", "root")))
+
+
+def _with_one(members: DataFrame) -> DataFrame:
+    """Pair one text of each meeting, the same for most meetings of a family, with all others."""
+    ones = members.groupBy("meeting").agg(F.min(F.struct("text_class", "size", "place", "root")).alias("one")) \
+        .select("meeting", "one.*")
+    return members.join(_firsts(ones), "meeting").where("root <> first_root")
+
+
+def _in_circles(members: DataFrame, turn: int) -> DataFrame:
+    """Pair the texts of each meeting that are in different groups, in circles of about CIRCLE texts.
+
+    The circles are drawn anew every turn and are the same for meetings of like size.
+    """
+    circles = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                             F.ceil(F.log2(F.count("*") / CIRCLE)).alias("halvings")) \
+        .where("low <> high").select("meeting", F.expr("shiftleft(1L, cast(greatest(halvings, 0) as int))").alias("circles"))
+    drawn = members.join(circles, "meeting") \
+        .withColumn("circle", F.pmod(F.xxhash64("text_class", F.lit(turn)), "circles")).drop("circles")
+    others = _firsts(drawn, "circle")
+    return drawn.join(others, ["meeting", "circle"]).where("root < first_root")
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """Pair the texts of each meeting that are still in different groups."""
+    several = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low <> high").select("meeting")
+    present = members.join(several, "meeting").select("meeting", "root").distinct()
+    apart = present.alias("a").join(present.alias("b"), "meeting").where("a.root < b.root") \
+        .select("meeting", F.col("a.root").alias("root"), F.col("b.root").alias("first_root"))
+    return apart.join(members, ["meeting", "root"]).join(_firsts(members), ["meeting", "first_root"])
+
+
 def _possible(left: str, right: str, percent: int) -> str:
     """Condition: the sizes and the places of the first common shingle allow a link."""
     n, m, i, j = (f"{left}size", f"{right}size", f"{left}place", f"{right}place")
@@ -291,32 +324,23 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     n = partitions(spark)
     postings = map_batches(texts.select("text"), _prefixes("text", percent, 4 * n, shared),
                            "bucket int, postings binary")
-    meetings = saved(map_batches(
-        postings.repartition(n, "bucket"), _meetings,
-        "meeting long, text_class long, size long, place long, first_class long, first_size long, first_place long"),
-        "similar-texts")
-
-    firsts = meetings.where("text_class <> first_class").where(_possible("", "first_", percent)) \
-        .select("first_class", "text_class")
-    links = _links(firsts, owners, texts, percent, shared)
-    groups = connected_components(links, "left", "right")
-
-    members = saved(meetings.join(groups, meetings.text_class == groups.node, "left")
-                    .select("meeting", "text_class", "size", "place",
-                            F.coalesce("root", "text_class").alias("root")), "similar-texts")
-    several = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low <> high").select("meeting")
-    present = members.join(several, "meeting").select("meeting", "root").distinct()
-    apart = present.alias("a").join(present.alias("b"), "meeting").where("a.root < b.root") \
-        .select("meeting", F.col("a.root").alias("root"), F.col("b.root").alias("other_root"))
-    others = members.select("meeting", *(F.col(c).alias(f"first_{c}") for c in ("size", "place")),
-                            F.col("text_class").alias("first_class"), F.col("root").alias("other_root"))
-    across = apart.join(members, ["meeting", "root"]).join(others, ["meeting", "other_root"]) \
-        .where(_possible("", "first_", percent)).select("first_class", "text_class")
-    tested = firsts.union(firsts.select("text_class", "first_class"))
-    more = _links(across.join(tested.distinct(), ["first_class", "text_class"], "left_anti"),
-                  owners, texts, percent, shared)
-    groups = connected_components(groups.select("node", "root").union(more), "node", "root")
+    meetings = map_batches(postings.repartition(n, "bucket"), _meetings,
+                           "meeting long, text_class long, size long, place long")
+    members = saved(meetings.withColumn("root", F.col("text_class")), "similar-texts")
+    links = tested = None
+    for turn in range(TURNS + 1):
+        pairs = (_with_one(members) if not turn else _in_circles(members, turn) if turn < TURNS else _across(members)) \
+            .where(_possible("", "first_", percent)) \
+            .select(F.least("first_class", "text_class").alias("first_class"),
+                    F.greatest("first_class", "text_class").alias("text_class")).distinct()
+        pairs = saved(pairs if tested is None else
+                      pairs.join(tested, ["first_class", "text_class"], "left_anti"), "similar-texts")
+        found = _links(pairs, owners, texts, percent, shared)
+        tested, links = (pairs, found) if tested is None else (tested.union(pairs), links.union(found))
+        groups = connected_components(links, "left", "right")
+        members = saved(members.drop("root").join(groups, members.text_class == groups.node, "left")
+                        .select("meeting", "text_class", "size", "place",
+                                F.coalesce("root", "text_class").alias("root")), "similar-texts")
 
     named = owners.join(groups, owners.text_class == groups.node, "left") \
         .select("text_class", "id", F.coalesce("root", "text_class").alias("root"))
