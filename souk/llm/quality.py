@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.tables import read, saved
-from souk.llm.words import mix, read_words
+from souk.llm.words import mix, read_words, slices
 from souk.session import ship_package
 
 # Labelled texts the classifier is fitted on, at most: a sample drawn by a hash
@@ -47,6 +47,11 @@ def _style(name: int, level: np.ndarray) -> np.ndarray:
 
 def features(texts: pa.Array) -> list[np.ndarray]:
     """The distinct hashed features of each text: its lower-case words and levels of its style."""
+    batch = pa.record_batch([texts], ["text"])
+    return [own for part in slices(iter([batch]), "text") for own in _slice_features(part.column(0))]
+
+
+def _slice_features(texts: pa.Array) -> list[np.ndarray]:
     words = read_words(texts, lower=True)
     counts = np.diff(words.bounds)
     marks = words.data
