@@ -13,11 +13,6 @@ def iso_utc(ts: Column) -> Column:
     return F.date_format(ts, ISO_MICROS)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Float epoch seconds of a timestamp, to the microsecond."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
 def micros_of_seconds(seconds: Column) -> Column:
     """Epoch seconds (double) rounded to whole microseconds."""
     return F.round(seconds * F.lit(1_000_000.0)).cast("bigint")
@@ -35,30 +30,3 @@ def plain_decimal(x: Column) -> Column:
     spelled = F.when(F.abs(x) >= F.lit(1e17), big).otherwise(small)
     trimmed = F.regexp_replace(F.regexp_replace(spelled, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.coalesce(trimmed, shortest)
-
-
-# Texts of the product card shown for search hits: labels and the defaults
-# printed for absent fields.
-CARD_NO_NAME = "Без названия"
-CARD_PRICE = "Цена"
-CARD_NO_PRICE = "Не указана"
-CARD_BRAND = "Бренд"
-CARD_NO_BRAND = "Не указан"
-CARD_CATEGORY = "Категория"
-CARD_NO_CATEGORY = "Не указана"
-
-
-def product_card(rank: Column, name: Column, amount: Column, currency: Column,
-                 brand: Column, category: Column) -> Column:
-    """Four-line card of a search hit, with defaults for absent fields."""
-    price = F.coalesce(amount.cast("string"), F.lit(CARD_NO_PRICE))
-    return F.concat(
-        rank.cast("string"), F.lit(". "), F.coalesce(name, F.lit(CARD_NO_NAME)), F.lit("\n"),
-        F.lit(f"   {CARD_PRICE}: "), price, F.lit(" "), F.coalesce(currency, F.lit("")), F.lit("\n"),
-        F.lit(f"   {CARD_BRAND}: "), F.coalesce(brand, F.lit(CARD_NO_BRAND)), F.lit("\n"),
-        F.lit(f"   {CARD_CATEGORY}: "), F.coalesce(category, F.lit(CARD_NO_CATEGORY)))
-
-
-def two_decimals(x: Column) -> Column:
-    """A figure shown with two decimals (averages on dashboards)."""
-    return F.format_string("%.2f", x)

@@ -116,6 +116,10 @@ def reply_columns() -> dict[str, Column]:
     }
 
 
+# Date and time without a zone, seconds and their fraction optional.
+ZONELESS_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?$"
+
+
 def zoneless_utc(text: Column) -> Column:
     """Zoneless ISO text read as a UTC time (session zone is UTC); NULL if unparsable."""
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(ZONELESS_TIME), F.try_to_timestamp(text))

@@ -9,10 +9,19 @@ from pyspark.sql.types import StructType
 from souk import schemas
 
 
+# A JSON object may repeat a key; the last value counts.
+DUPLICATE_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table as a pattern: a file stream takes a plain path for a folder, a pattern also for a single file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _same_shape(actual: StructType, declared: StructType) -> bool:
     def norm(s: StructType):
         return [(f.name, f.dataType.simpleString()) for f in s.fields]
@@ -34,6 +43,7 @@ def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataF
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the marketplace tables, by name, with its declared schema."""
+    spark.conf.set(*DUPLICATE_KEYS)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 

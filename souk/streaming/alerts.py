@@ -28,6 +28,7 @@ from souk import schemas
 from souk.operators import alerts as AL
 from souk.plans.common import tables
 from souk.session import run_folder, ship_package
+from souk.sources.tables import stream_path
 
 STEP_US = AL.STEP_SECONDS * 1_000_000
 LOOKBACK_US = AL.LOOKBACK_SECONDS * 1_000_000
@@ -154,10 +155,9 @@ def _step(key, batches, state):
 
 def sample_stream(spark: SparkSession, data_dir: str, control_dir: str) -> DataFrame:
     """Metric samples from the data folder plus end-of-input markers from ``control_dir``."""
-    def files(folder, name):
-        return (spark.readStream.schema(schemas.SAMPLES).option("pathGlobFilter", f"{name}.parquet")
-                .parquet(folder))
-    return files(data_dir, "metric_samples").unionByName(files(control_dir, "*"))
+    def files(path):
+        return spark.readStream.schema(schemas.SAMPLES).parquet(path)
+    return files(stream_path(data_dir, "metric_samples")).unionByName(files(control_dir))
 
 
 def episode_stream(samples: DataFrame, rules: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk import schemas
 from souk.operators.records import RECORD_ID
-
-# How far behind the newest record time a record may arrive and still count.
-# Copies of a record are dropped while they are within this delay.
-DEFAULT_LATENESS = "3 days"
-
+from souk.sources.tables import DUPLICATE_KEYS, stream_path
 
 def topic_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records of a topic table read as a file stream, from the earliest data."""
-    reader = (spark.readStream.schema(schemas.TABLES[table])
-              .option("pathGlobFilter", f"{table}.parquet"))
+    """Records of a topic table as a stream, from the earliest data.
+
+    The table is one Parquet file or a folder of them; files that are added to
+    the folder later arrive with the next micro-batch.
+    """
+    spark.conf.set(*DUPLICATE_KEYS)
+    reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(stream_path(data_dir, table))
 
 
-def distinct_record_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def distinct_record_stream(records: DataFrame) -> DataFrame:
     """Drop copies of a record across micro-batches.
 
-    Copies are identical rows, so they share a timestamp; the de-duplication
-    state for a record is released once the watermark passes it.
+    A record counts however late it arrives, so the ids of all records stay in
+    the query's state (with RocksDB as state store, on disk).
     """
-    return (records.withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(RECORD_ID))
+    return records.dropDuplicates(RECORD_ID)

@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import functions as F
 
 from souk import schemas
 from souk.functions.fmt import plain_decimal
-from souk.functions.scoring import jitter
+from souk.functions.scoring import jitter, reason
 from souk.operators import moderation as M
 from souk.operators import recommend as RC
 from souk.operators import records as R
 
 # Made-up catalog for the tests: (position, product_id, category, brand, price, sku).
 PRODUCTS = [
-    (0, "12345", "Электроника", "XYZ", 4999.99, "SKU-A"),
-    (1, "23456", "Аудио", "Alpha", 8999.99, "SKU-B"),
-    (2, "34567", "Компьютерная техника", "GamerTech", 6499.99, "SKU-C"),
-    (3, "45678", "Спорт и здоровье", "HealthTech", 2999.99, "SKU-D"),
-    (4, "56789", "Аудио", "SoundTech", 3499.99, "SKU-E"),
+    (0, "810", "Посуда", "Берег", 1250.0, "P-1"),
+    (1, "811", "Лампы", "Сова", 740.5, "L-1"),
+    (2, "812", "Посуда", "Сова", 2100.0, "P-2"),
+    (3, "813", "Ковры", "Тропа", 9300.0, "K-1"),
+    (4, "814", "Лампы", "Луч", 740.5, "L-2"),
+    (5, "815", "Садовый инвентарь", "Тропа", 12_000_000.0, "S-1"),
 ]
 
 
+def _jitter(product_id: str) -> int:
+    return int(hashlib.md5(product_id.encode()).hexdigest()[:8], 16) % 20
+
+
+def _expected(c, b, m, banned=()):
+    """Best five scores above 30, by plain Python: 50 for the category, 30 for the brand, 20 for the price."""
+    scores = [(-(50 * (c is not None and p[2].lower() == c.lower()) + 30 * (b is not None and p[3].lower() == b.lower())
+                 + 20 * (m is not None and p[4] <= m) + _jitter(p[1])), p[0], p[1]) for p in PRODUCTS if p[1] not in banned]
+    return [(pid, -s) for s, _, pid in sorted(scores) if -s > 30][:5]
+
+
 def _catalog(spark):
     rows = [(p, pid, c, b, {"amount": a, "currency": "RUB"}, sku) for p, pid, c, b, a, sku in PRODUCTS]
     return spark.createDataFrame(
@@ -33,7 +46,7 @@ def _catalog(spark):
 def test_jitter_depends_on_product_only(spark):
     df = spark.createDataFrame([(p[1],) for p in PRODUCTS], "product_id string")
     got = [r[0] for r in df.select(jitter(F.col("product_id"))).collect()]
-    assert got == [6, 12, 8, 12, 16]
+    assert got == [_jitter(p[1]) for p in PRODUCTS]
 
 
 def _top(spark, catalog, c, b, m):
@@ -44,16 +57,12 @@ def _top(spark, catalog, c, b, m):
 
 
 def test_recommendations_rank_ties_by_position(spark):
-    bans = spark.createDataFrame([("34567", None)], "product_id string, sku string")
+    bans = spark.createDataFrame([("812", None)], "product_id string, sku string")
     approved = M.drop_banned(_catalog(spark), M.ban_keys(bans))
-    assert _top(spark, approved, "Электроника", None, 50000.0) == [
-        ("12345", 76), ("56789", 36), ("23456", 32), ("45678", 32)]
-    assert _top(spark, approved, "Электроника", "XYZ", 30000.0) == [
-        ("12345", 106), ("56789", 36), ("23456", 32), ("45678", 32)]
     # the budget is inclusive
-    assert _top(spark, approved, "аудио", None, 3499.99) == [
-        ("56789", 86), ("23456", 62), ("45678", 32)]
-    assert _top(spark, approved, None, None, None) == []
+    for wanted in [("Посуда", None, 50000.0), ("посуда", "Берег", 30000.0), ("лампы", None, 740.5), (None, "Тропа", None),
+                   (None, None, None)]:
+        assert _top(spark, approved, *wanted) == _expected(*wanted, banned=("812",))
 
 
 def test_ban_keys_are_exact_and_skip_empty(spark):
@@ -101,15 +110,6 @@ def test_plain_decimal(spark):
         "3", "0.9125", "100000000000", "0.00000015", "-2.25"]
 
 
-def test_product_card_defaults(spark):
-    from souk.functions.fmt import product_card
-    df = spark.createDataFrame([(1, None, None, None, None, None), (2, "Чайник", 10.5, "RUB", "X", "Дом")],
-                               "r int, n string, a double, c string, b string, k string")
-    cards = [r[0] for r in df.select(product_card(*[F.col(c) for c in df.columns])).collect()]
-    assert cards[0] == "1. Без названия\n   Цена: Не указана \n   Бренд: Не указан\n   Категория: Не указана"
-    assert cards[1] == "2. Чайник\n   Цена: 10.5 RUB\n   Бренд: X\n   Категория: Дом"
-
-
 def test_recommendation_requests_keep_supplied_values(spark, odd):
     from souk.plans.recommend import recommendation_requests
     rows = recommendation_requests(spark, odd).collect()
@@ -155,3 +155,15 @@ def test_many_query_search_matches_plain_containment(spark):
     got = sorted((r.q, r.position) for r in S.query_matches(t, q).collect())
     want = sorted((x, i) for x in queries for i, text in enumerate(texts) if x in text)
     assert got == want
+
+
+def test_malformed_times_are_null(spark):
+    times = ["2026-03-01T12:30:00.5", "2026-03-01 12:30", "12:30:00", "2026-03-01T12:30:00+03:00", "2026-13-01T00:00:00", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(R.zoneless_utc(F.col("t")))
+    assert [r[0] is None for r in df.collect()] == [False, False, True, True, True, True]
+
+
+def test_reason_spells_large_prices_out(spark):
+    yes, no = F.lit(True), F.lit(False)
+    text = spark.range(1).select(reason(no, no, yes, F.lit(None), F.lit(None), F.lit(12_000_000.0))).first()[0]
+    assert "12000000" in text

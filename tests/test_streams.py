@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from souk.sources.tables import read_table
+from souk.streaming.sources import distinct_record_stream, topic_stream
+
 import json
 import tempfile
 
@@ -44,3 +49,18 @@ def test_alert_stream_equals_batch_alert_table(spark, sf001):
         return sorted((r.rule_id, tuple(sorted(r.labels.items())), r.pending_since, r.firing_since,
                        r.resolved_at, r.summary) for r in df.collect())
     assert rows(alert_streams.alert_stream(spark, sf001)) == rows(alerts.evaluate_alerts(spark, sf001))
+
+
+def test_topic_in_late_files_loses_nothing(spark, sf0001, tmp_path):
+    """A lagging partition arrives in a file of its own, days after the others."""
+    records = read_table(spark, sf0001, "product_messages")
+    folder = str(tmp_path / "product_messages.parquet")
+    for part in (5, 3, 4, 0, 1, 2):
+        records.where(F.col("partition") == part).coalesce(1).write.mode("append").parquet(folder)
+    stream = distinct_record_stream(topic_stream(spark, str(tmp_path), "product_messages", max_files_per_trigger=1))
+    query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")) \
+        .trigger(availableNow=True).start(str(tmp_path / "out"))
+    query.awaitTermination()
+    ids = ["topic", "partition", "offset"]
+    got = spark.read.parquet(str(tmp_path / "out")).select(ids)
+    assert sorted(got.collect()) == sorted(records.select(ids).distinct().collect())
