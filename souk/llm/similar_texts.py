@@ -39,7 +39,7 @@ GROUP_SIZE = 200
 # Turns of a few comparisons for every text, first with one text of its meeting,
 # then in small circles, before all texts that are still apart are compared.
 TURNS = 4
-CIRCLE = 8
+CIRCLE = 32
 
 POSTING = np.dtype([("shingle", "<u8"), ("text_class", "<i8"), ("size", "<u4"), ("place", "<u4")])
 
