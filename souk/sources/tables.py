@@ -42,9 +42,13 @@ def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataF
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the marketplace tables, by name, with its declared schema."""
+    """One of the marketplace tables, by name; a table of another shape is an error.
+
+    An absent ban list is an empty one.
+    """
     spark.conf.set(*DUPLICATE_KEYS)
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    read = read_optional if name == "bans" else read_declared
+    return read(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def read_optional(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

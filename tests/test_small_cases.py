@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from souk import schemas
@@ -13,6 +14,7 @@ from souk.functions.scoring import jitter, reason
 from souk.operators import moderation as M
 from souk.operators import recommend as RC
 from souk.operators import records as R
+from souk.plans import moderation
 
 # Made-up catalog for the tests: (position, product_id, category, brand, price, sku).
 PRODUCTS = [
@@ -167,3 +169,15 @@ def test_reason_spells_large_prices_out(spark):
     yes, no = F.lit(True), F.lit(False)
     text = spark.range(1).select(reason(no, no, yes, F.lit(None), F.lit(None), F.lit(12_000_000.0))).first()[0]
     assert "12000000" in text
+
+
+def test_moderation_of_an_empty_topic_and_a_wrong_ban_list(spark, sf0001, tmp_path):
+    for name in ("product_messages", "bans", "catalog"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.limit(0 if name == "product_messages" else 50).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert moderation.moderate_products(spark, str(tmp_path)).collect() == []
+    other = tmp_path / "other"
+    spark.read.parquet(f"{sf0001}/bans.parquet").withColumnRenamed("product_id", "id").write.parquet(str(other / "bans.parquet"))
+    spark.read.parquet(f"{sf0001}/catalog.parquet").write.parquet(str(other / "catalog.parquet"))
+    with pytest.raises(ValueError):
+        moderation.drop_banned(spark, str(other)).collect()
