@@ -25,6 +25,9 @@ LEANS = (0.5, -0.5, 0.0)
 # third of all rows is still summed by many tasks.
 PARTS = 4096
 
+# Draws that decide together which texts of like length get a copy more.
+DRAWS = 256
+
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -71,6 +74,24 @@ def moment(share: Column, lean: Column) -> Column:
     return F.when(lean == 0, share).otherwise((lean - 1 + bend) / (2 * lean))
 
 
+def _texts_with_one_more(parts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Which texts a source's last, partial round takes: the length bands taken of each draw.
+
+    As many draws as the round's share of the source come first, longest texts
+    ahead, then the other draws, shortest ahead. So long and short texts are
+    taken alike, and the round ends among short texts, close to its target.
+    """
+    groups = parts.groupBy("source", (F.col("part") % DRAWS).alias("turn"), "band") \
+        .agg(F.sum("band_size").alias("group_size")) \
+        .join(targets, F.col("source").eqNullSafe(F.col("own")))
+    first = F.col("turn") * F.col("source_size") < F.col("wanted") * DRAWS
+    order = Window.partitionBy("source").orderBy(first.desc(), F.when(first, -F.col("band")).otherwise(F.col("band")), "turn") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return groups.withColumn("reached", F.sum("group_size").over(order) - F.col("group_size") / 2) \
+        .where("reached < wanted").groupBy(F.col("source").alias("chosen_source"), F.col("turn").alias("chosen_draw")) \
+        .agg(F.collect_list("band").alias("bands"))
+
+
 def schedule(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
              weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """How often and when each text is used in training.
@@ -80,35 +101,43 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     source_size, target (words its source is to give), copies, taken (copies
     times size) and moments, the point of training between 0 and 1 at which
     each copy is due. A null source is a source of its own and comes last.
-    Texts are drawn in an order given by a hash of their id, so runs agree;
-    the source's last round over its texts stops within half a text of the
-    target. Repeated rows are drawn like different ones; empty texts take no
-    words. An empty table gives an empty result.
+    Texts are drawn by a hash of their id, so runs agree; the source's last
+    round over its texts stops among short ones, close to the target. Repeated
+    rows are taken alike; empty texts take no words. An empty table gives an
+    empty result.
     """
     key = F.xxhash64(id_column)
     rows = saved(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                              word_count(text_column).alias("size"), key.alias("draw"),
-                             F.pmod(key, F.lit(PARTS)).alias("part")), "source-mixing")
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, most)
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("before_part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))) \
-        .withColumnRenamed("source", "own").join(targets, F.col("own").eqNullSafe(F.col("source"))) \
-        .drop("own", "part_size").withColumnsRenamed({"source": "own", "part": "own_part"})
+                             F.pmod(key, F.lit(PARTS)).alias("part")), "source-mixing") \
+        .withColumn("band", F.floor(F.log2(F.col("size") + 1)))
+    parts = rows.groupBy("source", "part", "band").agg(F.sum("size").alias("band_size"))
+    targets = source_targets(parts.groupBy("source").agg(F.sum("band_size").alias("source_size")), weights, most) \
+        .withColumn("whole", F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))) \
+        .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size")) \
+        .withColumnRenamed("source", "own")
+    chosen = _texts_with_one_more(parts, targets)
+    earlier = Window.partitionBy("own").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.groupBy(F.col("source").alias("own"), "part").agg(F.sum("band_size").alias("part_size")) \
+        .select("own", F.col("part").alias("own_part"), F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("before_part"))
+    parts = parts.alias("p").join(targets.alias("t"), F.col("p.own").eqNullSafe(F.col("t.own"))).drop(F.col("t.own")) \
+        .join(chosen, F.col("p.own").eqNullSafe(F.col("chosen_source"))
+              & (F.col("own_part") % DRAWS == F.col("chosen_draw")), "left").drop("chosen_source", "chosen_draw")
     within = Window.partitionBy("source", "part").orderBy("draw", "id", "size") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("within", F.sum("size").over(within)) \
         .join(parts, F.col("source").eqNullSafe(F.col("own")) & (F.col("part") == F.col("own_part")))
     middle = F.col("before_part") + F.col("within") - F.col("size") / 2
-    whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    more = F.coalesce(F.array_contains("bands", F.col("band")), F.lit(False))
+    # The last, partial round is spread over its own stretch of the schedule.
+    due = F.col("whole") * F.col("source_size") + F.col("middle") * F.col("wanted") / F.greatest("source_size", F.lit(1))
     return placed.withColumn("middle", middle) \
-        .withColumn("copies", F.when(F.col("source_size") == 0, 1).otherwise(
-            whole + (F.col("middle") < F.col("target") - whole * F.col("source_size")).cast("int")).cast("int")) \
+        .withColumn("copies", F.when(F.col("source_size") == 0, 1).otherwise(F.col("whole") + more.cast("int")).cast("int")) \
         .withColumn("taken", F.col("copies") * F.col("size")) \
         .withColumn("moments", F.transform(
             F.filter(F.sequence(F.lit(0), F.lit(most)), lambda i: i < F.col("copies")),
-            lambda i: moment(F.least(F.lit(1.0), (i * F.col("source_size") + F.col("middle"))
-                                     / F.greatest("target", F.lit(1.0))),
+            lambda i: moment(F.least(F.lit(1.0), F.when(i < F.col("whole"), i * F.col("source_size") + F.col("middle"))
+                                     .otherwise(due) / F.greatest("target", F.lit(1.0))),
                              _in_turn(LEANS, F.col("rank"))))) \
         .select("id", "source", "size", "source_size", "target", "copies", "taken", "moments")
 
