@@ -21,7 +21,8 @@ KINDS = {
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
               r"|(?i:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?[A-Za-z0-9+/_-]{8,})",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d)",
-    "phone": r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[.-])[2-9]\d\d[ .-]\d{4}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?|(?:1[ .-]?)?(?:\(\d{3}\)[ ]?|[2-9]\d\d[.-]))"
+             r"\d{3}[ .-]\d{4}(?!\w)",
     "abroad": r"(?<![\w+])\+(?!1)\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}\d(?!\w)",
     "person": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])|(?<![\w.])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\w)"
@@ -43,13 +44,13 @@ def _hash(key: str, kind: str, turn: Column, value: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind), turn.cast("string"), value.cast("string")), 256)
 
 
-def permute(value: Column, left: int, right: int | Column, key: str, kind: str) -> Column:
+def permute(value: Column, left: int | Column, right: int | Column, key: str, kind: str) -> Column:
     """A keyed permutation of the numbers from 0 to left * right - 1.
 
     The number is split in two digits of the bases left and right; in turn
     each is moved by a hash of the other.
     """
-    left, right = F.lit(left).cast("long"), (right if isinstance(right, Column) else F.lit(right)).cast("long")
+    left, right = F.lit(left).cast("long"), F.lit(right).cast("long")
     start = F.struct(((value - F.pmod(value, right)) / right).cast("long").alias("x"),
                      F.pmod(value, right).alias("y"), left.alias("m"), right.alias("n"))
 
@@ -118,14 +119,17 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
+    """Permute a number among those whose area and exchange are as valid (from 200) or invalid as its own."""
     digits = _digits(text)
     own = F.right(digits, F.lit(10))
-    value = (_number(F.substring(own, 1, 3)) - 200) * 8_000_000 + (_number(F.substring(own, 4, 3)) - 200) * 10_000 \
-        + _number(F.substring(own, 7, 4))
-    new = permute(value, 800, 8_000_000, key, "phone")
-    area, rest = ((new - new % 8_000_000) / 8_000_000 + 200).cast("long"), new % 8_000_000 + 2_000_000
-    return _refill(text, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), area.cast("string"),
-                                  rest.cast("string")))
+    area, exchange = _number(F.substring(own, 1, 3)), _number(F.substring(own, 4, 3))
+    first_area, first_exchange = (F.when(part < 200, 0).otherwise(200) for part in (area, exchange))
+    areas, lines = F.when(area < 200, 200).otherwise(800), F.when(exchange < 200, 2_000_000).otherwise(8_000_000)
+    new = permute((area - first_area) * lines + (exchange - first_exchange) * 10_000 + _number(F.substring(own, 7, 4)),
+                  areas, lines, key, "phone")
+    rest = new % lines
+    return _refill(text, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), F.format_string(
+        "%03d%07d", ((new - rest) / lines).cast("long") + first_area, rest + first_exchange * 10_000)))
 
 
 def _address(text: Column, key: str) -> Column:

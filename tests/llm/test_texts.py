@@ -116,16 +116,25 @@ def test_mix_meets_targets_and_repeats(docs, rows):
     assert drawn.columns == docs.columns and drawn.count() == plan.copies.sum()
 
 
+def test_a_long_text_does_not_move_its_source_off_target(spark):
+    rows = [(i, "w " * (6000 if i in (3, 44) else 100 + i), "ab"[i % 2]) for i in range(120)]
+    plan = schedule(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    for _, own in plan.groupby("source"):
+        assert own.taken.sum() == pytest.approx(own.target.iloc[0], rel=0.02)
+    due = np.concatenate(plan.moments.tolist())
+    assert ((due >= 0) & (due <= 1)).all() and len(due) == plan.copies.sum()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data; the card number is a public test number.
-    text = "Ann.Lee7@mail.example, 4111 1111 1111 1111, +1 (516) 555-2642, 10.1.2.3, 123-45-6789, 1980-02-29"
+    text = "Ann.Lee7@mail.example, 4111 1111 1111 1111, +1 (516) 555-2642, 10.1.2.3, 123-45-6789, 1980-02-29, +1 (017) 555-7713"
     keep = "4111 1111 1111 1112 version 2.0.1, 2021-02-30, 1234567"
     df = spark.createDataFrame([(1, text), (2, f"x {text} x"), (3, keep), (4, None), (5, "")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in with_pseudonyms(df, "key").collect()}
     assert got[2] == f"x {got[1]} x" and got[3] == keep and got[4] is None and got[5] == ""
     assert not set(text.split(", ")) & set(got[1].split(", "))
     assert re.fullmatch(r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}\d@mail\.example, 4\d{3} \d{4} \d{4} \d{4}, \+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}, "
-                        r"(\d+\.){3}\d+, \d{3}-\d\d-\d{4}, \d{4}-\d\d-\d\d", got[1])
+                        r"(\d+\.){3}\d+, \d{3}-\d\d-\d{4}, \d{4}-\d\d-\d\d, \+1 \([01]\d\d\) [2-9]\d\d-\d{4}", got[1])
     card = got[1].split(", ")[1].replace(" ", "")
     assert spark.range(1).select(luhn_sum(F.lit(card)) % 10).first()[0] == 0
 
