@@ -22,11 +22,13 @@ def plain_decimal(x: Column) -> Column:
     """Shortest round-trip digits of a double in plain notation, no trailing '.0'.
 
     Spark's double-to-text gives the shortest digits but may use an exponent;
-    re-reading that text as a decimal spells the same digits out in full.
+    then the point is moved by that many places in the text.
     """
-    shortest = x.cast("string")
-    small = shortest.try_cast("decimal(38,20)").cast("string")
-    big = x.try_cast("decimal(38,0)").cast("string")
-    spelled = F.when(F.abs(x) >= F.lit(1e17), big).otherwise(small)
-    trimmed = F.regexp_replace(F.regexp_replace(spelled, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(trimmed, shortest)
+    shortest = (x.cast("double") + F.lit(0.0)).cast("string")
+    sign, lead, rest, exponent = (F.regexp_extract(shortest, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits, places = F.regexp_replace(F.concat(lead, rest), "0+$", ""), exponent.try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), places + 1), places + 1, F.lit("0"))
+    fraction = F.substring(digits, places + 2, F.length(digits))
+    return F.when(places.isNull(), F.regexp_replace(shortest, r"\.0$", "")) \
+        .when(places < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)) \
+        .otherwise(F.concat(sign, whole, F.when(fraction == "", "").otherwise(F.concat(F.lit("."), fraction))))

@@ -34,13 +34,20 @@ def list_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.withColumn("total", F.lit(bans.count()).cast("bigint"))
 
 
+def save_ban_list(entries: DataFrame, folder: str) -> None:
+    """Store entries as the ban list of ``folder``, numbered anew: listed ones first, then added ones."""
+    ordered = number_rows(entries.select((F.col("source") == "change").alias("later"), "position", *B.TEXT_FIELDS, "added_at"),
+                          ["later", "position"], "number")
+    write_ban_snapshot(ordered.select(F.col("number").cast("bigint").alias("position"), *B.TEXT_FIELDS, "added_at"),
+                       table_path(folder, "bans"))
+
+
 def add_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add requests with their outcome; accepted entries are appended to a new snapshot."""
     bans, changes = tables(spark, data_dir, "bans", "ban_changes")
-    report = write_and_reload(B.additions(changes), run_folder(spark, "add_bans") + "/requests")
-    appended = B.entries(bans, changes).drop("since", "since_at")
-    write_ban_snapshot(appended, run_folder(spark, "add_bans") + "/snapshot")
-    return report
+    folder = run_folder(spark, "add_bans")
+    save_ban_list(B.entries(bans, changes), folder)
+    return write_and_reload(B.additions(changes), folder + "/requests")
 
 
 def remove_bans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +55,7 @@ def remove_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     bans, changes = tables(spark, data_dir, "bans", "ban_changes")
     folder = run_folder(spark, "remove_bans")
     left = B.lifetimes(bans, changes, include_adds=False).where(F.col("removed_by").isNull())
-    write_ban_snapshot(left.select("position", *B.TEXT_FIELDS, "added_at"), folder + "/snapshot")
+    save_ban_list(left, folder)
     report = B.removal_report(bans, changes)
     cumulative = running_sum(report, ["position"], "removed", "_removed_so_far")
     total = F.lit(bans.count())
@@ -58,10 +65,10 @@ def remove_bans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_ban_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay change requests onto the list and store the result as a new snapshot.
+    """Replay change requests onto the list and store the result as a new ban list.
 
-    Side outputs under the run folder: rejected additions and entries removed
-    per removal request.
+    Side outputs under the run folder: the list itself (``bans``), rejected
+    additions and entries removed per removal request.
     """
     bans, changes = tables(spark, data_dir, "bans", "ban_changes")
     folder = run_folder(spark, "apply_ban_changes")
@@ -72,7 +79,9 @@ def apply_ban_changes(spark: SparkSession, data_dir: str) -> DataFrame:
          .write.parquet(folder + "/removed_per_request"))
     final = life.where(F.col("removed_by").isNull()).select(
         "source", "position", *B.TEXT_FIELDS, "added_at")
-    return write_and_reload(final, folder + "/snapshot")
+    entries = write_and_reload(final, folder + "/entries")
+    save_ban_list(entries, folder)
+    return entries
 
 
 def refresh_bans(spark: SparkSession, data_dir: str) -> DataFrame:

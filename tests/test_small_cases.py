@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from souk import schemas
 from souk.functions.fmt import plain_decimal
 from souk.functions.scoring import jitter, reason
+from souk.operators import bans as B
 from souk.operators import moderation as M
 from souk.operators import recommend as RC
 from souk.operators import records as R
 from souk.plans import moderation
+from souk.plans.bans import read_bans, save_ban_list
 
 # Made-up catalog for the tests: (position, product_id, category, brand, price, sku).
 PRODUCTS = [
@@ -107,9 +109,11 @@ def test_approved_value_keeps_fields_and_replaces_stamp(spark):
 
 
 def test_plain_decimal(spark):
-    df = spark.createDataFrame([(3.0,), (0.9125,), (1e11,), (1.5e-7,), (-2.25,)], "x double")
+    df = spark.createDataFrame([(3.0,), (0.9125,), (1e11,), (1.5e-7,), (-2.25,), (1e-25,), (1e40,), (-123456789.125,),
+                                (3.3333333333333335e-05,), (0.0,), (float("nan"),)], "x double")
     assert [r[0] for r in df.select(plain_decimal(F.col("x"))).collect()] == [
-        "3", "0.9125", "100000000000", "0.00000015", "-2.25"]
+        "3", "0.9125", "100000000000", "0.00000015", "-2.25", "0." + "0" * 24 + "1", "1" + "0" * 40, "-123456789.125",
+        "0.000033333333333333335", "0", "NaN"]
 
 
 def test_recommendation_requests_keep_supplied_values(spark, odd):
@@ -181,3 +185,16 @@ def test_moderation_of_an_empty_topic_and_a_wrong_ban_list(spark, sf0001, tmp_pa
     spark.read.parquet(f"{sf0001}/catalog.parquet").write.parquet(str(other / "catalog.parquet"))
     with pytest.raises(ValueError):
         moderation.drop_banned(spark, str(other)).collect()
+
+
+def test_moderation_reads_a_stored_ban_list(spark, tmp_path):
+    # Made-up ban list and change requests.
+    bans = spark.createDataFrame([(0, "810", None, None, None, 1.0), (1, "811", None, None, None, 2.0)], schemas.BANS)
+    changes = spark.createDataFrame([(0, "add", "813", None, "new", None, 3.0), (1, "remove", "810", None, None, None, 4.0)],
+                                    "position bigint, action string, product_id string, sku string, name string, reason string, "
+                                    "requested_at double")
+    save_ban_list(B.final_entries(bans, changes), str(tmp_path))
+    stored = read_bans(spark, str(tmp_path)).orderBy("position").collect()
+    assert [(r.position, r.product_id) for r in stored] == [(1, "811"), (2, "813")]
+    keys = M.ban_keys(spark.read.parquet(str(tmp_path / "bans.parquet")))
+    assert {r.product_id for r in M.keep_banned(_catalog(spark), keys).collect()} == {"811", "813"}
