@@ -21,8 +21,8 @@ KINDS = {
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
               r"|(?i:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?[A-Za-z0-9+/_-]{8,})",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d)",
-    "phone": r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?|(?:1[ .-]?)?(?:\(\d{3}\)[ ]?|[2-9]\d\d[.-]))"
-             r"\d{3}[ .-]\d{4}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?"
+             r"|(?:1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|[2-9]\d\d[ .-]\d{3}[ .-]))\d{4}(?!\w)",
     "abroad": r"(?<![\w+])\+(?!1)\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}\d(?!\w)",
     "person": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])|(?<![\w.])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\w)"

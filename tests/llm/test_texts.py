@@ -139,6 +139,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.range(1).select(luhn_sum(F.lit(card)) % 10).first()[0] == 0
 
 
+def test_every_form_of_a_phone_number_gets_the_same_pseudonym(spark):
+    # Made-up numbers.
+    forms = ["+14155552671", "+1 4155552671", "+1 415 555 2671", "+1 (415) 555-2671", "+1-415-555-2671", "415 555 2671", "415-555-2671",
+             "415.555.2671", "(415)-555-2671", "(415) 555-2671", "(415)555-2671", "1 415 555 2671", "1-415-555-2671"]
+    df = spark.createDataFrame([(i, f"call {form}, or write") for i, form in enumerate(forms)], "doc_id long, text string")
+    got = [r.text for r in with_pseudonyms(df, "key").orderBy("doc_id").collect()]
+    assert [re.sub(r"\d", "0", t) for t in got] == [re.sub(r"\d", "0", f"call {form}, or write") for form in forms]
+    new = {re.sub(r"\D", "", t)[-10:] for t in got}
+    assert len(new) == 1 and new != {"4155552671"}
+
+
 def test_unwanted_texts_are_told_apart(spark):
     draw = random.Random(3)
     plain = [" ".join("".join(draw.choices("abcdefgh", k=3)) for _ in range(60)) for _ in range(600)]
