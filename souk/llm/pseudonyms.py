@@ -27,7 +27,9 @@ KINDS = {
     "person": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])|(?<![\w.])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\w)"
             r"|(?<![\w/])[01]\d/[0-3]\d/(?:19|20)\d\d(?![\w/])",
-    "card": r"(?<![\w-])[2-6]\d{3}(?:[ -]?\d){8,14}\d(?![\w]|-\d)",
+    # Digits in fours may run on into other numbers; _cards finds the cards among them.
+    "card": r"(?<!\w)(?:[2-6]\d{3}(?:[ -]\d{4}(?!\w|-\d\d-\d\d)){3,}(?:[ -]\d{3}(?!\w|[ .-]\d{3}[ .-]\d{4}))?"
+            r"|3\d{3}[ -]\d{6}[ -]\d{4,5}|[2-6]\d{12,18})(?!\w)",
 }
 ANY_KIND = "|".join(KINDS.values())
 
@@ -118,6 +120,29 @@ def _card(text: Column, key: str) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, _refill(text, F.concat(changed, last.cast("string")))).otherwise(text)
 
 
+def _cards(text: Column, key: str) -> Column:
+    """Replace the cards in a run of digits in fours; a year or another number beside them stays.
+
+    A card has four groups, or four and a last one of three digits.
+    """
+    def step(state: Column, i: Column) -> Column:
+        at = i * 5 + 1
+        four, rest = F.substring(text, at, F.lit(19)), F.substring(text, at, F.length(text))
+
+        def valid(card: Column) -> Column:
+            return card.rlike(r"^[2-6]\d{3}([ -]\d{4}){3}([ -]\d{3})?$") & (luhn_sum(_digits(card)) % 10 == 0)
+
+        def after(new: Column, length: int) -> Column:
+            return F.struct(F.concat(state["done"], new, F.substring(text, at + length, F.lit(1))).alias("done"),
+                            (at + length + 1).alias("next"))
+
+        return F.when(at < state["next"], state).when(valid(four), after(_card(four, key), 19)) \
+            .when(valid(rest), after(_card(rest, key), 23)).otherwise(after(F.substring(text, at, F.lit(4)), 4))
+
+    start = F.struct(F.lit("").alias("done"), F.lit(1).alias("next"))
+    return F.aggregate(F.sequence(F.lit(0), F.floor((F.length(text) - 1) / 5).cast("int")), start, step, lambda s: s["done"])
+
+
 def _phone(text: Column, key: str) -> Column:
     """Permute a number among those whose area and exchange are as valid (from 200) or invalid as its own."""
     digits = _digits(text)
@@ -175,6 +200,7 @@ def pseudonym(text: Column, key: str) -> Column:
             permute_characters(_digits(F.substring(text, F.lit(4), F.length(text))), key, "abroad")))) \
         .when(text.rlike(f"^(?:{KINDS['person']})$"), _person(text, key)) \
         .when(text.rlike(f"^(?:{KINDS['date']})$"), _date(text, key)) \
+        .when(text.rlike(r"^\d{4}[ -]\d{4}[ -]"), _cards(text, key)) \
         .otherwise(_card(text, key))
 
 

@@ -150,6 +150,24 @@ def test_every_form_of_a_phone_number_gets_the_same_pseudonym(spark):
     assert len(new) == 1 and new != {"4155552671"}
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Public test numbers of cards; the numbers beside them are made up.
+    four, plain = "4111 1111 1111 1111", "4111111111111111"
+    beside = [f"{plain} 12/27", f"{four} 123", f"2024 {four}", f"{four} 2027", f"2024 2025 {four} 2027 123", f"{plain} 123", f"12 {plain}",
+              f"{plain}-123", f"2024-{four.replace(' ', '-')}", f"3782 822463 10005 {four}", f"3056 930902 5904 {four} 99", f"{four} {four}"]
+    cards = [plain, four, four.replace(" ", "-"), "3782 822463 10005", "3056 930902 5904"]
+    dated = f"{four} 2027-03-01, {four} 415 555 2671"
+    texts = [*cards, *beside, dated, "6212 3456 7890 0000 003", "2024 2025 2026 2027 2028"]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = [r.text for r in with_pseudonyms(df, "key").orderBy("doc_id").collect()]
+    new = dict(zip(cards, got))
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in new.items())
+    either = "|".join(cards)
+    assert got[5:17] == [re.sub(either, lambda m: new[m[0]], t) for t in beside]
+    assert got[17].count(new[four]) == 2 and "2027-03-01" not in got[17] and "555 2671" not in got[17]
+    assert got[18] != texts[18] and got[19] == texts[19]
+
+
 def test_unwanted_texts_are_told_apart(spark):
     draw = random.Random(3)
     plain = [" ".join("".join(draw.choices("abcdefgh", k=3)) for _ in range(60)) for _ in range(600)]
