@@ -29,12 +29,16 @@ def drop_unwanted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
+    """Keep one row of every group of near copies, the one with the smallest id.
 
-    Documents without words or without an id have no copies and stay.
+    Repeated rows are copies too, and rows without an id are kept only where
+    no copy has one. Rows without words have no copies and stay.
     """
-    copies = similar_text_groups(docs).where("id <> component_id").select(F.col("id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "near-copies")
+    groups = similar_text_groups(rows, "_row").select(F.col("id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -93,23 +93,23 @@ def _texts_with_one_more(parts: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def schedule(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-             weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+             weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, kept: tuple[str, ...] = ()) -> DataFrame:
     """How often and when each text is used in training.
 
-    docs: any table with an id, a text and a source; other columns are
-    ignored. Returns one row per text: id, source, size (its words, 0 for a null text),
+    docs: any table with an id, a text and a source; of its other columns only
+    those in ``kept`` are returned, last. Returns one row per text: id, source, size (its words, 0 for a null text),
     source_size, target (words its source is to give), copies, taken (copies
     times size) and moments, the point of training between 0 and 1 at which
     each copy is due. A null source is a source of its own and comes last.
-    Texts are drawn by a hash of their id, so runs agree; the source's last
+    Texts are drawn by a hash of their id, or of the text where the id is null, so runs agree; the source's last
     round over its texts stops among short ones, close to the target. Repeated
     rows are taken alike; empty texts take no words. An empty table gives an
     empty result.
     """
-    key = F.xxhash64(id_column)
+    key = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column))
     rows = saved(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                              word_count(text_column).alias("size"), key.alias("draw"),
-                             F.pmod(key, F.lit(PARTS)).alias("part")), "source-mixing") \
+                             F.pmod(key, F.lit(PARTS)).alias("part"), *kept), "source-mixing") \
         .withColumn("band", F.floor(F.log2(F.col("size") + 1)))
     parts = rows.groupBy("source", "part", "band").agg(F.sum("size").alias("band_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("band_size").alias("source_size")), weights, most) \
@@ -139,20 +139,22 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
             lambda i: moment(F.least(F.lit(1.0), F.when(i < F.col("whole"), i * F.col("source_size") + F.col("middle"))
                                      .otherwise(due) / F.greatest("target", F.lit(1.0))),
                              _in_turn(LEANS, F.col("rank"))))) \
-        .select("id", "source", "size", "source_size", "target", "copies", "taken", "moments")
+        .select("id", "source", "size", "source_size", "target", "copies", "taken", "moments", *kept)
 
 
 def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
           weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """The texts in order of training, each as often as the mix takes it.
 
-    Has the columns of docs. Ids must be distinct; rows without an id are left
-    out, for nothing can be scheduled for them.
+    Has the columns of docs. Rows are told apart by a number of their own, so
+    rows without an id take part and repeated ones are each taken as often as
+    the mix says.
     """
     names = docs.columns
-    drawn = schedule(docs, id_column, text_column, source_column, weights, most) \
-        .select(F.col("id").alias("_drawn"), F.explode("moments").alias("_moment"))
-    return docs.join(drawn, F.col(id_column) == F.col("_drawn")) \
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "source-mixing")
+    drawn = schedule(rows, id_column, text_column, source_column, weights, most, kept=("_row",)) \
+        .select("_row", F.col("id").alias("_drawn"), F.explode("moments").alias("_moment"))
+    return rows.join(drawn, "_row") \
         .repartitionByRange("_moment", "_drawn").sortWithinPartitions("_moment", "_drawn").select(*names)
 
 

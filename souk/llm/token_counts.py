@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.tables import map_batches, saved
@@ -90,8 +90,13 @@ def _counter(vocabulary: str):
     return lambda text: len(tokenizer.encode(text.encode())) // 4
 
 
+def _own(id_column: str, text_column: str) -> Column:
+    """What joins a text with its tree: ids may be null or stand at several texts."""
+    return F.xxhash64(F.col(id_column).cast("long"), text_column)
+
+
 def count_trees(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Segment lengths and token counts of every text: id, lengths, counts."""
+    """Segment lengths and token counts of every text: own (a hash of its id and text), lengths, counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(vocabulary)
         for batch in batches:
@@ -102,10 +107,10 @@ def count_trees(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", tex
                 lengths.append(own)
                 counts.append([count(text[end - n:end]) for n, end in zip(own, ends)])
             yield pa.record_batch([batch.column(0), pa.array(lengths, pa.list_(pa.int32())),
-                                   pa.array(counts, pa.list_(pa.int32()))], ["id", "lengths", "counts"])
+                                   pa.array(counts, pa.list_(pa.int32()))], ["own", "lengths", "counts"])
 
-    return map_batches(docs.select(F.col(id_column).cast("long").alias("id"), text_column), run,
-                       "id long, lengths array<int>, counts array<int>")
+    return map_batches(docs.select(_own(id_column, text_column).alias("own"), text_column), run,
+                       "own long, lengths array<int>, counts array<int>")
 
 
 def edited_counts(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabulary: str, id_column: str = "doc_id",
@@ -117,8 +122,9 @@ def edited_counts(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabular
     replacing ``removed`` characters from ``start`` on by ``inserted``. Places
     outside the text are moved to its end; null numbers count as 0 and null
     insertions as nothing. Returns id, tokens_before, tokens_after and encoded
-    (characters encoded again) for every text; ids must be distinct. Null texts
-    are empty texts; texts without edits keep their counts; empty tables are allowed.
+    (characters encoded again) for every row. Rows that share an id all get its edits;
+    rows without an id get none. Null texts are empty texts; texts without edits keep
+    their counts; empty tables are allowed.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(vocabulary)
@@ -134,12 +140,13 @@ def edited_counts(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabular
             yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)],
                                   ["id", "tokens_before", "tokens_after", "encoded"])
 
-    changes = edits.groupBy(F.col("id").alias("edited")).agg(F.array_sort(F.collect_list(F.struct(
+    changes = edits.where("id is not null").groupBy(F.col("id").alias("edited")).agg(F.array_sort(F.collect_list(F.struct(
         F.coalesce("turn", F.lit(0)).alias("turn"), F.coalesce("start", F.lit(0)).cast("long").alias("start"),
         F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
         F.coalesce("inserted", F.lit("")).alias("inserted")))).alias("changes"))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows = texts.join(trees, "id").join(changes, F.col("id") == F.col("edited"), "left")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                        _own(id_column, text_column).alias("own"))
+    rows = texts.join(trees.dropDuplicates(["own"]), "own").join(changes, F.col("id") == F.col("edited"), "left")
     return map_batches(rows.select("id", "text", "lengths", "counts", "changes"), run,
                        "id long, tokens_before long, tokens_after long, encoded long")
 
