@@ -32,9 +32,13 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 LISTS = {"li": {"ul", "ol", "menu"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "tr": {"table"},
          "dd": {"dl"}, "dt": {"dl"}, "option": {"select"}}
 
+# A value is quoted only right after "="; any other quote belongs to the names around it.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+"
+# Comments, elements left out with all they hold (an svg may end in its own tag), tags, declarations.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>?|<[!?][^>]*>?", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|noscript|template|svg|iframe|textarea|select|title|button)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][\w:-]*)({_ATTRIBUTES})>?|<[!?][^>]*>?", re.I | re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
