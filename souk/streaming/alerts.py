@@ -1,221 +1,73 @@
-"""Continuous alert evaluation with per-series state across micro-batches.
+"""Continuous alert evaluation over a growing table of samples.
 
-Samples are selected per rule by a stream-static join with the rule table and
-grouped by (rule, series). Each group's state buffers recent samples and the
-current run of true ticks. A tick is evaluated once the watermark has passed
-it, so samples that arrive out of time order (within the allowed lateness)
-are still applied in event-time order. Ended episodes that reached firing
-are emitted; a series with no samples for longer than its window times out,
-which closes its last episode and drops its state.
-
-The end of the input is signalled by one marker sample far in the future,
-written to a control folder and picked up on a restart from the checkpoint;
-it advances the watermark so every open episode closes.
+A stream appends the samples that have arrived to a table of its own. Then
+every series with new samples is evaluated over all it has, by the same
+operators as a batch, and its alerts replace its earlier ones. So samples count
+however late they come, and the alerts are at any time those of all samples
+received so far.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from datetime import datetime, timezone
+import time
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from souk import schemas
 from souk.operators import alerts as AL
+from souk.plans.alerts import fired_alerts
 from souk.plans.common import tables
-from souk.session import run_folder, ship_package
-from souk.sources.tables import stream_path
-
-STEP_US = AL.STEP_SECONDS * 1_000_000
-LOOKBACK_US = AL.LOOKBACK_SECONDS * 1_000_000
-DEFAULT_LATENESS = "15 minutes"
-END_MARKER_METRIC = "__end_of_input__"
-
-EPISODE_SCHEMA = ("rule_id bigint, lk string, pending_since timestamp, firing_since timestamp, "
-                  "resolved_at timestamp, value double")
-STATE_SCHEMA = "blob string"
-
-
-def _cmp(op: str, a: float, b: float) -> bool:
-    return {"==": a == b, ">": a > b, "<": a < b}.get(op, False)
-
-
-def _latest(points: dict, tick: int, lookback: int):
-    best = None
-    for t in points:
-        if tick - lookback < t <= tick and (best is None or t > best):
-            best = t
-    return None if best is None else points[best]
-
-
-def _rate(points: dict, tick: int, rng: int):
-    inside = sorted(t for t in points if tick - rng < t <= tick)
-    if len(inside) < 2:
-        return None
-    inc = 0.0
-    for a, b in zip(inside, inside[1:]):
-        va, vb = points[a], points[b]
-        inc += vb - va if vb >= va else vb
-    return inc / ((inside[-1] - inside[0]) / 1_000_000)
-
-
-def _evaluate(rule: dict, main: dict, other: dict, tick: int):
-    kind, op, thr = rule["kind"], rule["op"], rule["threshold"]
-    if kind == "threshold":
-        v = _latest(main, tick, LOOKBACK_US)
-        return v, v is not None and thr is not None and _cmp(op, v, thr)
-    if kind in ("ratio", "compare"):
-        left, right = _latest(main, tick, LOOKBACK_US), _latest(other, tick, LOOKBACK_US)
-        if left is None or right is None:
-            return None, False
-        if kind == "ratio":
-            v = left / right if right != 0 else None
-            return v, v is not None and thr is not None and _cmp(op, v, thr)
-        return left, _cmp(op, left, right)
-    v = _rate(main, tick, rule["range_us"])
-    return v, v is not None and thr is not None and _cmp(op, v, thr)
-
+from souk.session import run_folder
+from souk.sources.tables import read_optional, stream_path
 
-def _ts(us):
-    return None if us is None else datetime.fromtimestamp(us / 1_000_000, tz=timezone.utc).replace(tzinfo=None)
+RECEIVED = StructType([StructField("received", TimestampType())])
 
 
-def _step(key, batches, state):
-    """applyInPandasWithState function: advance one (rule, series) through final ticks."""
-    rule_id, lk = key
-    s = json.loads(state.get[0]) if state.exists else {
-        "main": {}, "other": {}, "done": None, "start": None, "last": None,
-        "fire": None, "fire_v": None, "seen": None, "rule": None}
-    main = {int(k): v for k, v in s["main"].items()}
-    other = {int(k): v for k, v in s["other"].items()}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if s["rule"] is None:
-                s["rule"] = {"kind": row.kind, "op": row.op,
-                             "threshold": None if pd.isna(row.threshold) else float(row.threshold),
-                             "range_us": (0 if pd.isna(row.range_seconds) else int(row.range_seconds)) * 1_000_000,
-                             "hold_us": int(row.hold_seconds) * 1_000_000}
-            t = int(row.ts_us)
-            target = main if row.side == "main" else other
-            target[t] = max(target.get(t, row.value), row.value)
-            s["seen"] = t if s["seen"] is None else max(s["seen"], t)
-    rule = s["rule"]
-    span = max(LOOKBACK_US, rule["range_us"]) if rule else LOOKBACK_US
-    out = []
+def receive_samples(spark: SparkSession, data_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append new samples to ``folder``/samples with the time of their arrival; returns all received so far."""
+    reader = spark.readStream.schema(schemas.SAMPLES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    samples = reader.parquet(stream_path(data_dir, "metric_samples")).withColumn("received", F.current_timestamp())
+    samples.writeStream.format("parquet").option("path", folder + "/samples") \
+        .option("checkpointLocation", folder + "/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(StructType([*schemas.SAMPLES, *RECEIVED])).parquet(folder + "/samples")
 
-    def close():
-        if s["start"] is not None and s["fire"] is not None:
-            out.append((rule_id, lk, _ts(s["start"]), _ts(s["fire"]), _ts(s["last"] + STEP_US), s["fire_v"]))
-        s["start"] = s["last"] = s["fire"] = s["fire_v"] = None
 
-    if state.hasTimedOut:
-        final_until = (s["seen"] or 0) + span + STEP_US
-    else:
-        wm = state.getCurrentWatermarkMs() * 1000
-        final_until = (wm // STEP_US) * STEP_US - STEP_US if wm > 0 else None
-    if rule and final_until is not None:
-        own_span = rule["range_us"] if rule["kind"] == "rate" else LOOKBACK_US
-        ticks = sorted({math.ceil(t / STEP_US) * STEP_US + k * STEP_US
-                        for t in main for k in range(own_span // STEP_US + 1)})
-        for tick in ticks:
-            if tick > final_until or (s["done"] is not None and tick <= s["done"]):
-                continue
-            value, cond = _evaluate(rule, main, other, tick)
-            if s["last"] is not None and tick != s["last"] + STEP_US:
-                close()
-            if not cond:
-                close()
-                continue
-            if s["start"] is None:
-                s["start"] = tick
-            s["last"] = tick
-            if s["fire"] is None and tick - s["start"] >= rule["hold_us"]:
-                s["fire"], s["fire_v"] = tick, value
-        if s["last"] is not None and s["last"] + STEP_US <= final_until:
-            close()
-        s["done"] = final_until if s["done"] is None else max(s["done"], final_until)
-        keep_from = s["done"] - span
-        main = {t: v for t, v in main.items() if t > keep_from}
-        other = {t: v for t, v in other.items() if t > keep_from}
-    if state.hasTimedOut:
-        state.remove()
-    else:
-        s["main"], s["other"] = {str(k): v for k, v in main.items()}, {str(k): v for k, v in other.items()}
-        state.update((json.dumps(s),))
-        if s["seen"] is not None:
-            state.setTimeoutTimestamp((s["seen"] + span + 2 * STEP_US) // 1000 + 1)
-    if out:
-        yield pd.DataFrame(out, columns=["rule_id", "lk", "pending_since", "firing_since",
-                                         "resolved_at", "value"])
+def run_alert_stream(spark: SparkSession, data_dir: str, folder: str, max_files_per_trigger: int | None = None) -> None:
+    """Take in the samples that have arrived since the last call and renew the alerts of their series.
 
-
-def sample_stream(spark: SparkSession, data_dir: str, control_dir: str) -> DataFrame:
-    """Metric samples from the data folder plus end-of-input markers from ``control_dir``."""
-    def files(path):
-        return spark.readStream.schema(schemas.SAMPLES).parquet(path)
-    return files(stream_path(data_dir, "metric_samples")).unionByName(files(control_dir))
-
-
-def episode_stream(samples: DataFrame, rules: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Episodes that reached firing, as (rule_id, lk, pending_since, firing_since, resolved_at, value)."""
-    watermarked = samples.withWatermark("ts", lateness)
-    r = rules.select("rule_id", "metric", "other_metric", "job_pattern", "label_key", "label_value",
-                     "kind", "op", "threshold", "range_seconds", "hold_seconds")
-    main = AL.select_series(watermarked, r).withColumn("side", F.lit("main"))
-    other = AL.select_series(watermarked, r.where(F.col("other_metric").isNotNull()),
-                             metric_col="other_metric").withColumn("side", F.lit("other"))
-    cols = ["rule_id", "side", "kind", "op", "threshold", "range_seconds", "hold_seconds", "value"]
-    rows = main.select(*cols, "labels", "ts").unionByName(other.select(*cols, "labels", "ts"))
-    keyed = rows.select(*cols, "ts", F.unix_micros("ts").alias("ts_us"),
-                        F.to_json(AL.label_key(F.col("labels"))).alias("lk"))
-    return keyed.groupBy("rule_id", "lk").applyInPandasWithState(
-        _step, EPISODE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def annotate_episodes(episodes: DataFrame, rules: DataFrame) -> DataFrame:
-    lk = F.from_json("lk", "array<struct<key:string,value:string>>")
-    r = rules.select("rule_id", "rule_name", "severity", "service", F.col("summary").alias("_tpl"))
-    joined = episodes.join(r, "rule_id")
-    return joined.select(
-        "rule_id", "rule_name", AL.labels_of(lk).alias("labels"), "pending_since", "firing_since",
-        "resolved_at", "severity", "service",
-        AL.fill_template(F.col("_tpl"), lk, F.col("value")).alias("summary"))
-
-
-def run_alert_stream(spark: SparkSession, data_dir: str, folder: str, end_of_input: bool = True) -> None:
-    """Evaluate the rules over the sample stream into ``folder``/episodes (checkpointed).
-
-    With ``end_of_input`` the query is restarted once more after an end
-    marker is written, so the episodes still open at the end are closed.
+    ``folder`` keeps the samples, the alerts and the stream's checkpoint. What
+    is evaluated is noted last, so a call that was broken off is made up for
+    by the next.
     """
-    ship_package(spark)
-    control = folder + "/control"
-    spark.createDataFrame([], schemas.SAMPLES).write.mode("overwrite").parquet(control + "/empty")
     (rules,) = tables(spark, data_dir, "alert_rules")
-
-    def drain():
-        episodes = episode_stream(sample_stream(spark, data_dir, control + "/markers"), rules)
-        q = (episodes.writeStream.format("parquet").option("path", folder + "/episodes")
-             .option("checkpointLocation", folder + "/checkpoint").trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    spark.createDataFrame([], schemas.SAMPLES).write.mode("overwrite").parquet(control + "/markers")
-    drain()
-    if end_of_input:
-        marker = spark.createDataFrame(
-            [(END_MARKER_METRIC, {}, datetime(9999, 1, 1), 0.0)], schemas.SAMPLES)
-        marker.write.mode("append").parquet(control + "/markers")
-        drain()
-        drain()
+    samples = receive_samples(spark, data_dir, folder, max_files_per_trigger).withColumn("lk", AL.label_key(F.col("labels")))
+    done = read_optional(spark, folder + "/evaluated", RECEIVED).agg(F.max("received")).first()[0]
+    new = samples if done is None else samples.where(F.col("received") > F.lit(done))
+    upto = new.agg(F.max("received")).first()[0]
+    if upto is None and done is not None:
+        return
+    touched = new.select("lk").distinct()
+    own = samples.join(touched, "lk", "left_semi").select(*schemas.SAMPLES.names)
+    alerts = fired_alerts(AL.states(AL.conditions(own, rules), rules), rules).withColumn("lk", AL.label_key(F.col("labels")))
+    # A series without alerts keeps a row, which replaces those it had.
+    touched.join(alerts, "lk", "left").withColumn("evaluation", F.lit(time.time_ns())) \
+        .write.mode("append").parquet(folder + "/alerts")
+    spark.createDataFrame([(upto,)], RECEIVED).write.mode("append").parquet(folder + "/evaluated")
+
+
+def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert table after the latest evaluation of every series."""
+    alerts = spark.read.parquet(folder + "/alerts")
+    latest = alerts.groupBy("lk").agg(F.max("evaluation").alias("evaluation"))
+    return alerts.join(latest, ["lk", "evaluation"]).where("rule_id is not null").drop("lk", "evaluation")
 
 
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table of the rules evaluated continuously over the sample stream."""
     folder = run_folder(spark, "alert_stream")
     run_alert_stream(spark, data_dir, folder)
-    (rules,) = tables(spark, data_dir, "alert_rules")
-    return annotate_episodes(spark.read.parquet(folder + "/episodes"), rules)
+    return current_alerts(spark, folder)

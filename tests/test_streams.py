@@ -51,6 +51,25 @@ def test_alert_stream_equals_batch_alert_table(spark, sf001):
     assert rows(alert_streams.alert_stream(spark, sf001)) == rows(alerts.evaluate_alerts(spark, sf001))
 
 
+def test_alerts_count_samples_that_come_hours_late(spark, sf001, tmp_path):
+    """The latest samples arrive first, each part in a file of its own; the last part comes in a later call."""
+    from souk.plans import alerts
+    from souk.streaming import alerts as alert_streams
+
+    read_table(spark, sf001, "alert_rules").write.parquet(str(tmp_path / "alert_rules.parquet"))
+    samples = read_table(spark, sf001, "metric_samples")
+    low, high = samples.select(F.unix_seconds(F.min("ts")), F.unix_seconds(F.max("ts"))).first()
+    part = F.least(F.lit(2), F.floor((F.unix_seconds("ts") - low) * 3 / (high - low)))
+    for parts in ((2, 0), (1,)):
+        for p in parts:
+            samples.where(part == p).coalesce(1).write.mode("append").parquet(str(tmp_path / "metric_samples.parquet"))
+        alert_streams.run_alert_stream(spark, str(tmp_path), str(tmp_path / "run"), max_files_per_trigger=1)
+    got, want = (sorted((r.rule_id, sorted(r.labels.items()), r.pending_since, r.firing_since, r.resolved_at, r.summary)
+                        for r in table.collect())
+                 for table in (alert_streams.current_alerts(spark, str(tmp_path / "run")), alerts.evaluate_alerts(spark, sf001)))
+    assert got == want and got
+
+
 def test_topic_in_late_files_loses_nothing(spark, sf0001, tmp_path):
     """A lagging partition arrives in a file of its own, days after the others."""
     records = read_table(spark, sf0001, "product_messages")
