@@ -10,6 +10,8 @@ through after one search.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def _number(text: Column) -> Column:
     return text.cast("long")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that reads it several times."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _hash(key: str, kind: str, turn: Column, value: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind), turn.cast("string"), value.cast("string")), 256)
 
@@ -80,8 +87,8 @@ def permute_characters(text: Column, key: str, kind: str) -> Column:
 
     def turn(state: Column, i: Column) -> Column:
         digest = _hash(key, kind, i, state["y"])
-        moved = F.transform(F.split(state["x"], ""), lambda c, j: shifted(
-            c, F.conv(F.substring(digest, j * 3 % 60 + 1, F.lit(3)), 16, 10).cast("int")))
+        moved = _once(digest, lambda known: F.transform(F.split(state["x"], ""), lambda c, j: shifted(
+            c, F.conv(F.substring(known, j * 3 % 60 + 1, F.lit(3)), 16, 10).cast("int"))))
         return F.struct(state["y"].alias("x"), F.array_join(moved, "").alias("y"))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: F.concat(s["x"], s["y"]))
@@ -93,21 +100,21 @@ def _digits(text: Column) -> Column:
 
 def _refill(text: Column, digits: Column) -> Column:
     """Put digits, one by one, into the places that hold digits in a text."""
-    places = F.transform(F.split(text, ""), lambda c, i: F.when(
-        c.rlike(r"^\d$"), F.substring(digits, F.length(_digits(F.substring(text, F.lit(1), i + 1))), F.lit(1)))
-        .otherwise(c))
-    return F.array_join(places, "")
+    return _once(digits, lambda new: F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(
+        c.rlike(r"^\d$"), F.substring(new, F.length(_digits(F.substring(text, F.lit(1), i + 1))), F.lit(1)))
+        .otherwise(c)), ""))
 
 
 def luhn_sum(digits: Column) -> Column:
     """The sum whose last digit is 0 for a valid card number."""
-    length = F.length(digits)
+    def add(known: Column) -> Column:
+        def step(total: Column, i: Column) -> Column:
+            digit = F.substring(known, F.length(known) - i, F.lit(1)).cast("int") * (i % 2 + 1)
+            return total + digit - F.when(digit > 9, 9).otherwise(0)
 
-    def add(total: Column, i: Column) -> Column:
-        digit = F.substring(digits, length - i, F.lit(1)).cast("int") * (i % 2 + 1)
-        return total + digit - F.when(digit > 9, 9).otherwise(0)
+        return F.aggregate(F.sequence(F.lit(0), F.length(known) - 1), F.lit(0), step)
 
-    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), add)
+    return _once(digits, add)
 
 
 def _card(text: Column, key: str) -> Column:
@@ -116,8 +123,11 @@ def _card(text: Column, key: str) -> Column:
     # The first digit names the industry and stays; the last is the check digit.
     changed = F.concat(F.substring(digits, 1, 1), permute_characters(
         F.substring(digits, F.lit(2), inner), key, "card"))
-    last = (10 - luhn_sum(F.concat(changed, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, _refill(text, F.concat(changed, last.cast("string")))).otherwise(text)
+
+    def checked(new: Column) -> Column:
+        return F.concat(new, ((10 - luhn_sum(F.concat(new, F.lit("0"))) % 10) % 10).cast("string"))
+
+    return F.when(luhn_sum(digits) % 10 == 0, _refill(text, _once(changed, checked))).otherwise(text)
 
 
 def _cards(text: Column, key: str) -> Column:
@@ -152,25 +162,28 @@ def _phone(text: Column, key: str) -> Column:
     areas, lines = F.when(area < 200, 200).otherwise(800), F.when(exchange < 200, 2_000_000).otherwise(8_000_000)
     new = permute((area - first_area) * lines + (exchange - first_exchange) * 10_000 + _number(F.substring(own, 7, 4)),
                   areas, lines, key, "phone")
-    rest = new % lines
-    return _refill(text, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), F.format_string(
-        "%03d%07d", ((new - rest) / lines).cast("long") + first_area, rest + first_exchange * 10_000)))
+    return _refill(text, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), _once(new, lambda n: F.format_string(
+        "%03d%07d", ((n - n % lines) / lines).cast("long") + first_area, n % lines + first_exchange * 10_000))))
 
 
 def _address(text: Column, key: str) -> Column:
     value = F.aggregate(F.split(text, r"\."), F.lit(0).cast("long"), lambda total, part: total * 256 + _number(part))
     new = permute(value, 65_536, 65_536, key, "address")
-    return F.concat_ws(".", *(F.shiftright(new, bits).bitwiseAND(F.lit(255)) for bits in (24, 16, 8, 0)))
+    return _once(new, lambda n: F.concat_ws(".", *(F.shiftright(n, bits).bitwiseAND(F.lit(255)) for bits in (24, 16, 8, 0))))
 
 
 def _person(text: Column, key: str) -> Column:
     area, group, serial = (_number(F.split_part(text, F.lit("-"), F.lit(i))) for i in (1, 2, 3))
     value = (area - F.when(area > 666, 2).otherwise(1)) * 989_901 + (group - 1) * 9_999 + serial - 1
     new = permute(value, 898, 989_901, key, "person")
-    rest = new % 989_901
-    area = ((new - rest) / 989_901).cast("long")
-    group = ((rest - rest % 9_999) / 9_999).cast("long")
-    return F.format_string("%03d-%02d-%04d", area + F.when(area >= 665, 2).otherwise(1), group + 1, rest % 9_999 + 1)
+
+    def written(n: Column) -> Column:
+        rest = n % 989_901
+        area = ((n - rest) / 989_901).cast("long")
+        group = ((rest - rest % 9_999) / 9_999).cast("long")
+        return F.format_string("%03d-%02d-%04d", area + F.when(area >= 665, 2).otherwise(1), group + 1, rest % 9_999 + 1)
+
+    return _once(new, written)
 
 
 def _date(text: Column, key: str) -> Column:
