@@ -96,7 +96,7 @@ def _own(id_column: str, text_column: str) -> Column:
 
 
 def count_trees(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Segment lengths and token counts of every text: own (a hash of its id and text), lengths, counts."""
+    """Segment lengths and token counts of every text: own (a hash of its id and text), edited (its id), lengths, counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(vocabulary)
         for batch in batches:
@@ -106,11 +106,11 @@ def count_trees(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", tex
                 ends = np.cumsum(own).tolist()
                 lengths.append(own)
                 counts.append([count(text[end - n:end]) for n, end in zip(own, ends)])
-            yield pa.record_batch([batch.column(0), pa.array(lengths, pa.list_(pa.int32())),
-                                   pa.array(counts, pa.list_(pa.int32()))], ["own", "lengths", "counts"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(lengths, pa.list_(pa.int32())),
+                                   pa.array(counts, pa.list_(pa.int32()))], ["own", "edited", "lengths", "counts"])
 
-    return map_batches(docs.select(_own(id_column, text_column).alias("own"), text_column), run,
-                       "own long, lengths array<int>, counts array<int>")
+    return map_batches(docs.select(_own(id_column, text_column).alias("own"), text_column, F.col(id_column).cast("long").alias("edited")), run,
+                       "own long, edited long, lengths array<int>, counts array<int>")
 
 
 def edited_counts(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabulary: str, id_column: str = "doc_id",
@@ -146,7 +146,8 @@ def edited_counts(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabular
         F.coalesce("inserted", F.lit("")).alias("inserted")))).alias("changes"))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                         _own(id_column, text_column).alias("own"))
-    rows = texts.join(trees.dropDuplicates(["own"]), "own").join(changes, F.col("id") == F.col("edited"), "left")
+    # The edits join the small trees, so that the texts are shuffled only once.
+    rows = texts.join(trees.dropDuplicates(["own"]).join(changes, "edited", "left"), "own")
     return map_batches(rows.select("id", "text", "lengths", "counts", "changes"), run,
                        "id long, tokens_before long, tokens_after long, encoded long")
 
