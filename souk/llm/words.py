@@ -99,10 +99,17 @@ class Words:
         return documents, np.arange(len(documents)) + (self.bounds[:-1] - np.cumsum(counts) + counts)[documents]
 
 
-def read_words(texts: pa.Array, lower: bool = False) -> Words:
+def byte_set(characters: bytes) -> np.ndarray:
+    """Which of the 256 bytes are among the given ones."""
+    known = np.zeros(256, bool)
+    known[list(characters)] = True
+    return known
+
+
+def read_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SPACE) -> Words:
     """Find and hash the words of a text column; null counts as no text.
 
-    lower: hash A-Z as a-z.
+    lower: hash A-Z as a-z. separators: the bytes that end a word, as a ``byte_set``.
     """
     if texts.null_count:
         texts = texts.fill_null("")
@@ -113,7 +120,7 @@ def read_words(texts: pa.Array, lower: bool = False) -> Words:
     data = np.frombuffer(data_buffer, np.uint8)[offsets[0]:offsets[-1]] if data_buffer else np.zeros(0, np.uint8)
     offsets = offsets.astype(np.int64) - int(offsets[0])
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separators[data]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
