@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from souk.functions.json import to_json_keep_nulls
 from souk.operators import records as R
+from souk.operators import relevance as RL
 from souk.operators import search as S
 from souk.operators.joins import BROADCAST_ROW_LIMIT
 from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, records_sql, tables,
@@ -84,6 +85,24 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
 
+def rank_searches(spark: SparkSession, data_dir: str, n: int = DEFAULT_LIMIT) -> DataFrame:
+    """The ``n`` most relevant approved entries for every distinct logged query, by their words.
+
+    Queries with the same words are searched once.
+    """
+    records, catalog, bans = tables(spark, data_dir, "search_messages", "catalog", "bans")
+    folder = run_folder(spark, "rank_searches")
+    asked = write_and_reload(search_events(records).select("query").distinct()
+                             .withColumn("words", F.array_sort(F.array_distinct(RL.words(F.col("query"))))), folder + "/queries")
+    wanted = asked.select("words").distinct().select(F.col("words").alias("query"), F.explode("words").alias("word"))
+    text = F.concat_ws(" ", "name", "description", F.array_join("tags", " "), "brand", "category")
+    entries = approved_catalog(catalog, bans).select("position", "product_id", RL.words(text).alias("words"))
+    index = write_and_reload(RL.word_index(entries, wanted.select("word").distinct()), folder + "/index")
+    best = RL.best_entries(index, wanted, n).withColumnRenamed("query", "words")
+    return asked.join(best, "words").join(catalog.select("position", "product_id"), "position") \
+        .select("query", F.col("rank").cast("int"), "position", "product_id", "relevance")
+
+
 def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical search events keyed by user, one per received search, written as a topic table."""
     (records,) = tables(spark, data_dir, "search_messages")
