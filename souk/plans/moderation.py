@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.functions import json as J
+from souk.functions.json import to_json_keep_nulls
 from souk.operators import moderation as M
 from souk.operators import records as R
 from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, records_sql, seconds_or_now,
                                 tables, write_and_reload)
 from souk.session import run_folder
+from souk.sources import topics
 
 
 def ban_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,24 +101,30 @@ def flag_banned(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "product_id", "sku", "by_id", "by_sku", "is_banned")
 
 
+REJECTION_DDL = ("product_id string, product_name string, sku string, store_id string, "
+                 "filtered_at double, reason string")
+
+
 def moderation_table(flagged: DataFrame, filtered_at) -> DataFrame:
-    """One row per record with its outcome and the fields of that outcome's output."""
+    """The record that each product record leads to, with its outcome.
+
+    An approved product goes on under its own key, a rejected one as an event
+    keyed by product id, and what cannot be moderated as it came. All keep the
+    partition, offset and time of their product record.
+    """
     outcome = (F.when(F.col("kind") != "object", F.lit("invalid"))
                 .when(F.col("is_banned"), F.lit("rejected"))
                 .otherwise(F.lit("approved")))
-    return flagged.select(
-        outcome.alias("outcome"), "topic", "partition", "offset", "timestamp",
-        F.col("key").cast("string").alias("key"),
-        "product_id",
-        F.col("approved_value").alias("value"),
-        F.coalesce(F.col("name"), F.lit(M.UNKNOWN)).alias("product_name"),
-        "sku", "store_id",
-        seconds_or_now(filtered_at).cast("double").alias("filtered_at"),
-        F.lit(M.REJECTION_REASON).alias("reason"),
-        F.col("value").cast("string").alias("value_text"),
-        F.when(F.col("kind") == "invalid", F.lit("invalid_json"))
-         .when(F.col("kind") != "object", F.lit("not_object")).alias("problem"),
-    )
+    key, *fields = M.rejection_event(seconds_or_now(filtered_at))
+    event = to_json_keep_nulls(F.struct(*fields))
+
+    def by_outcome(approved, rejected, otherwise):
+        return F.when(F.col("outcome") == "approved", approved).when(F.col("outcome") == "rejected", rejected).otherwise(otherwise)
+    return flagged.withColumn("outcome", outcome).select(
+        by_outcome(F.col("key"), key.cast("binary"), F.col("key")).alias("key"),
+        by_outcome(F.col("approved_value").cast("binary"), event.cast("binary"), F.col("value")).alias("value"),
+        by_outcome(F.lit(topics.APPROVED), F.lit(topics.REJECTED), F.col("topic")).alias("topic"),
+        "partition", "offset", "timestamp", "outcome")
 
 
 def run_moderation(records: DataFrame, bans: DataFrame, out_dir: str,
@@ -124,7 +133,7 @@ def run_moderation(records: DataFrame, bans: DataFrame, out_dir: str,
 
     The records are decoded, de-duplicated and flagged once; a single write
     partitioned by outcome gives the approved topic, the rejection events
-    and the dead-letter table as separate folders.
+    and the dead letters as separate topic tables (``outcome=approved`` and so on).
     """
     flagged = flagged_products(records, bans, passed_at, with_value=True)
     table = moderation_table(flagged, passed_at)
@@ -132,21 +141,17 @@ def run_moderation(records: DataFrame, bans: DataFrame, out_dir: str,
 
 
 def approved_output(moderated: DataFrame) -> DataFrame:
+    value = F.col("value").cast("string")
     return moderated.where(F.col("outcome") == "approved").select(
-        "partition", "offset", "key", "product_id", "value")
+        "partition", "offset", F.col("key").cast("string").alias("key"),
+        J.text_at(J.parse_value(F.col("value")), "$.product_id").alias("product_id"), value.alias("value"))
 
 
 def rejected_output(moderated: DataFrame) -> DataFrame:
+    event = F.from_json(F.col("value").cast("string"), REJECTION_DDL)
     return moderated.where(F.col("outcome") == "rejected").select(
-        "partition", "offset",
-        F.coalesce("product_id", F.lit(M.UNKNOWN)).alias("key"),
-        F.coalesce("product_id", F.lit(M.UNKNOWN)).alias("product_id"),
-        "product_name", "sku", "store_id", "filtered_at", "reason")
-
-
-def dead_letter_output(moderated: DataFrame) -> DataFrame:
-    return moderated.where(F.col("outcome") == "invalid").select(
-        "partition", "offset", F.col("key").alias("key_text"), "value_text", "problem", "timestamp")
+        "partition", "offset", F.col("key").cast("string").alias("key"), event.alias("event")) \
+        .select("partition", "offset", "key", "event.*")
 
 
 def count_output(moderated: DataFrame) -> DataFrame:

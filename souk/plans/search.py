@@ -16,6 +16,8 @@ from souk.plans.common import (APPROVED_CATALOG_SQL, BAN_KEYS_SQL, records_sql,
 from souk.plans.moderation import approved_catalog
 from souk.plans.stats import search_events
 from souk.session import run_folder
+from souk.sources import topics
+from souk.sources.tables import table_path
 
 # The query and result count the search command uses when none is given.
 DEFAULT_QUERY = "чайник"
@@ -108,15 +110,20 @@ def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     (records,) = tables(spark, data_dir, "search_messages")
     d = R.decoded_records(records, R.search_columns()).where(F.col("kind") == "object")
     events = d.select(
-        "partition", "offset", F.col("user_id").alias("key"), "user_id", "query",
+        "partition", "offset", "timestamp", F.col("user_id").alias("key"), "user_id", "query",
         F.coalesce("filters", F.create_map().cast("map<string,string>")).alias("filters"),
         "timestamp_text", F.lit(SEARCH_EVENT_TYPE).alias("event_type"))
     value = to_json_keep_nulls(F.struct(
         "user_id", "query", "filters", F.col("timestamp_text").alias("timestamp"), "event_type"))
-    topic = events.withColumn("value", value)
-    written = write_and_reload(topic, run_folder(spark, "log_searches"))
-    return written.select("partition", "offset", "key", "user_id", "query", "filters",
-                          "timestamp_text", "event_type")
+    folder = run_folder(spark, "log_searches")
+    topics.write_topic(topics.topic_records(events, topics.SEARCHES, F.col("key"), value, F.col("partition"), F.col("offset"),
+                                            F.col("timestamp")), table_path(folder, "search_messages"))
+    (written,) = tables(spark, folder, "search_messages")
+    event = F.from_json(F.col("value").cast("string"),
+                        "user_id string, query string, filters map<string,string>, timestamp string, event_type string")
+    return written.select("partition", "offset", F.col("key").cast("string").alias("key"), event.alias("event")) \
+        .select("partition", "offset", "key", "event.user_id", "event.query", "event.filters",
+                F.col("event.timestamp").alias("timestamp_text"), "event.event_type")
 
 
 # Reference SQL (DuckDB): per distinct query, searches, users and approved hits,

@@ -66,6 +66,19 @@ RECORD = _struct(
     ("timestamp", TimestampType()),
 )
 
+# Records of the moderation's topics, told apart by the outcome.
+MODERATED = StructType([*RECORD.fields, StructField("outcome", StringType())])
+
+# Category and brand figures of the dashboard, one set per micro-batch.
+FIGURES = _struct(
+    ("figure", StringType()),
+    ("name", StringType()),
+    ("total_products", LongType()),
+    ("avg_price", DoubleType()),
+    ("brands_count", LongType()),
+    ("batch_id", IntegerType()),
+)
+
 SAMPLES = _struct(
     ("metric", StringType()),
     ("labels", MapType(StringType(), StringType())),
@@ -106,6 +119,7 @@ TABLES = {
     "search_messages": RECORD,
     "request_messages": RECORD,
     "reply_messages": RECORD,
+    "approved_messages": RECORD,
     "metric_samples": SAMPLES,
     "alert_rules": ALERT_RULES,
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,13 +53,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a job has written below ``path`` in folders named after partition values; nothing written is an empty table."""
+    return _or_empty(spark, lambda: spark.read.schema(schema).parquet(path), schema)
+
+
 def read_optional(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read a table that may not exist yet: an absent path is an empty table.
 
     A path that exists but cannot be read as Parquet still raises.
     """
+    return _or_empty(spark, lambda: read_declared(spark, path, declared), declared)
+
+
+def _or_empty(spark: SparkSession, read: Callable[[], DataFrame], declared: StructType) -> DataFrame:
     try:
-        return read_declared(spark, path, declared)
+        return read()
     except AnalysisException as exc:
         if (exc.getCondition() or "") == "PATH_NOT_FOUND":
             return spark.createDataFrame([], declared)

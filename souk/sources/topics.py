@@ -1,7 +1,9 @@
 """Topic tables: keyed records written and read in the broker's record shape.
 
-A topic table holds ``key``, ``value`` (UTF-8 bytes), ``topic`` and
-``partition``; the partition is chosen from the key so equal keys share one.
+A topic table holds ``key`` and ``value`` (UTF-8 bytes), ``topic``,
+``partition``, ``offset`` and ``timestamp``. Offsets are derived from what a
+record was made of, so a job that is repeated after a failure writes the same
+records again and readers, which count a record once, lose and repeat nothing.
 With ``kafka_options`` the same records go to a Kafka topic instead (the
 connector must be on the classpath).
 """
@@ -11,15 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk import schemas
 
-def keyed_records(df: DataFrame, key: Column, value: Column, topic: str, partitions: int,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """Records with text key and value as bytes; NULL keys stay NULL."""
-    return df.select(
-        key.cast("binary").alias("key"), value.cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
-        *keep)
+PRODUCTS = "shop-products"
+APPROVED = "filtered-products"
+REJECTED = "filtered-events"
+SEARCHES = "client-searches"
+REQUESTS = "client-recommendations"
+REPLIES = "recommendations-results"
+
+
+def key_partition(key: Column, partitions: int) -> Column:
+    """The partition of a key: equal keys share one."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
+def topic_records(df: DataFrame, topic: str, key: Column, value: Column, partition: Column, offset: Column,
+                  timestamp: Column) -> DataFrame:
+    """Records of a topic from text keys and values; NULL keys stay NULL."""
+    return df.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit(topic).alias("topic"),
+                     partition.cast("int").alias("partition"), offset.cast("long").alias("offset"), timestamp.alias("timestamp"))
 
 
 def write_topic(records: DataFrame, path: str | None = None, mode: str = "append",
@@ -29,7 +42,7 @@ def write_topic(records: DataFrame, path: str | None = None, mode: str = "append
         (records.select("key", "value", "topic").write.format("kafka")
          .options(**kafka_options).save())
         return
-    records.write.mode(mode).partitionBy("partition").parquet(path)
+    records.select(schemas.RECORD.names).write.mode(mode).parquet(path)
 
 
 def write_ban_snapshot(entries: DataFrame, path: str) -> None:

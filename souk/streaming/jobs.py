@@ -15,14 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk import schemas
 from souk.operators import records as R
+from souk.functions import json as J
 from souk.plans import moderation as MP
 from souk.plans import stats as SP
-from souk.plans.common import tables
-from souk.plans.recommend import build_responses, requests_of
+from souk.plans.archive import publish
+from souk.plans.common import tables, timestamp_or_now
+from souk.plans.recommend import build_responses, published_responses, requests_of
 from souk.session import run_folder
 from souk.sources import archive as A
-from souk.streaming.sources import distinct_record_stream, topic_stream
+from souk.sources import topics
+from souk.sources.tables import read_written
+from souk.streaming.sources import distinct_record_stream, record_stream, topic_stream
 
 DASHBOARD_TRIGGER = "30 seconds"
 
@@ -60,12 +65,13 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_moderation(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                   passed_at=None, available_now: bool = True):
+                   passed_at=None, available_now: bool = True, topic_dir: str | None = None):
     """Moderate the product topic continuously; one output folder per micro-batch.
 
     Each batch re-reads the ban list, flags the batch's records once and
-    writes them partitioned by outcome (approved, rejected, invalid), plus a
-    one-row count file. Replayed batches overwrite their own folder.
+    writes them as topic records partitioned by outcome (approved, rejected,
+    invalid). Replayed batches overwrite their own folder. topic_dir: the
+    folder of the product topic, if not that of the ban list.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         (bans,) = tables(spark, data_dir, "bans")
@@ -73,14 +79,14 @@ def run_moderation(spark: SparkSession, data_dir: str, out: str, checkpoint: str
         table = MP.moderation_table(flagged, passed_at)
         table.write.mode("overwrite").partitionBy("outcome").parquet(
             _batch_path(out + "/moderated", batch_id))
-    stream = distinct_record_stream(topic_stream(spark, data_dir, "product_messages"))
+    stream = distinct_record_stream(topic_stream(spark, topic_dir or data_dir, "product_messages"))
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
 def _moderated(spark: SparkSession, data_dir: str, passed_at=None) -> DataFrame:
     folder = run_folder(spark, "moderation_stream")
     run_moderation(spark, data_dir, folder, folder + "/checkpoint", passed_at)
-    return spark.read.parquet(folder + "/moderated")
+    return read_written(spark, folder + "/moderated", schemas.MODERATED)
 
 
 def moderation_stream(spark: SparkSession, data_dir: str, passed_at=None) -> DataFrame:
@@ -112,22 +118,24 @@ def dashboard_stream(spark: SparkSession, data_dir: str, trigger: str = DASHBOAR
         cat.unionByName(brand).write.mode("overwrite").parquet(_batch_path(folder + "/figures", batch_id))
     stream = distinct_record_stream(topic_stream(spark, data_dir, "product_messages"))
     _run(stream.writeStream.foreachBatch(per_batch), folder + "/checkpoint", available_now, trigger)
-    return spark.read.parquet(folder + "/figures")
+    return read_written(spark, folder + "/figures", schemas.FIGURES)
 
 
-def recommendation_stream(spark: SparkSession, data_dir: str, generated_at=None) -> DataFrame:
-    """Answer requests continuously from a freshly read approved catalog; publish responses."""
-    folder = run_folder(spark, "recommendation_stream")
-
+def run_recommendations(spark: SparkSession, data_dir: str, out: str, checkpoint: str, generated_at=None, available_now: bool = True):
+    """Answer requests continuously from a freshly read approved catalog; one folder of reply records per micro-batch."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         catalog, bans = tables(spark, data_dir, "catalog", "bans")
-        approved = MP.approved_catalog(catalog, bans)
-        responses = build_responses(requests_of(batch), approved, generated_at)
-        responses.write.mode("overwrite").parquet(_batch_path(folder + "/responses", batch_id))
+        responses = build_responses(requests_of(batch), MP.approved_catalog(catalog, bans), timestamp_or_now(generated_at))
+        topics.write_topic(responses, _batch_path(out, batch_id), mode="overwrite")
     stream = distinct_record_stream(topic_stream(spark, data_dir, "request_messages"))
-    _run(stream.writeStream.foreachBatch(per_batch), folder + "/checkpoint")
-    out = spark.read.parquet(folder + "/responses")
-    return out.select("partition", "offset", "key", "request_id", "product_ids", "scores")
+    return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+
+
+def recommendation_stream(spark: SparkSession, data_dir: str, generated_at=None) -> DataFrame:
+    """The responses to all requests, published by the recommendation stream."""
+    folder = run_folder(spark, "recommendation_stream")
+    run_recommendations(spark, data_dir, folder + "/replies", folder + "/checkpoint", generated_at)
+    return published_responses(read_written(spark, folder + "/replies", schemas.RECORD)).drop("timestamp")
 
 
 def query_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,15 +175,49 @@ def query_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users")))
 
 
+def run_archive(records: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Append a stream of topic records to a JSON Lines archive, each record once."""
+    lines = A.envelope_lines(distinct_record_stream(records), F.current_timestamp()).select(F.col("line").alias("value"))
+    return _run(lines.writeStream.format("text").option("path", out), checkpoint, available_now)
+
+
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the product topic to a JSON Lines archive continuously, resuming from a checkpoint."""
     folder = run_folder(spark, "archive_stream")
-    stream = distinct_record_stream(topic_stream(spark, data_dir, "product_messages"))
-    lines = A.envelope_lines(stream, F.current_timestamp()).select(F.col("line").alias("value"))
-    _run(lines.writeStream.format("text").option("path", folder + "/archive"), folder + "/checkpoint")
+    run_archive(topic_stream(spark, data_dir, "product_messages"), folder + "/archive", folder + "/checkpoint")
     return A.with_line_identity(spark.read.text(folder + "/archive")).select("partition", "offset", "line")
 
 
+def run_full_cycle(spark: SparkSession, data_dir: str, folder: str, passed_at=None) -> None:
+    """Take what is new in the catalog through publishing, moderation and the archive, all below ``folder``.
+
+    Each stage reads the topic that the one before writes and keeps its own
+    checkpoint, so a call goes on where each stage was stopped and takes up
+    whatever has arrived since.
+    """
+    (catalog,) = tables(spark, data_dir, "catalog")
+    publish(spark, catalog, folder)
+    run_moderation(spark, data_dir, folder, folder + "/moderation", passed_at, topic_dir=folder)
+    approved = record_stream(spark, folder + "/moderated/batch_id=*/outcome=approved")
+    run_archive(approved, folder + "/archive", folder + "/archiving")
+
+
+def archived_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products of an archive written by ``run_full_cycle``, one row per line."""
+    archive = A.read_archive(spark, folder + "/archive")
+    fields = {name: J.text_at(F.col("data"), f"$.{name}") for name in ("product_id", "name", "sku", "category", "filter_status")}
+    fields["price_amount"] = J.number_at(F.col("data"), "$.price.amount")
+    return archive.select(F.col("kafka_metadata.key").alias("key"), *(fields[name].alias(name) for name in (
+        "product_id", "name", "sku", "category", "price_amount", "filter_status")))
+
+
+def full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalog, moderate the product topic, archive the approved topic, and read the archive back."""
+    folder = run_folder(spark, "full_cycle")
+    run_full_cycle(spark, data_dir, folder)
+    return archived_products(spark, folder)
+
+
 def sink_values(spark: SparkSession, data_dir: str, passed_at=None) -> DataFrame:
     """Append each approved product value as a plain text line (no envelope).
 

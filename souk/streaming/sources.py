@@ -15,11 +15,16 @@ def topic_stream(spark: SparkSession, data_dir: str, table: str,
     The table is one Parquet file or a folder of them; files that are added to
     the folder later arrive with the next micro-batch.
     """
+    return record_stream(spark, stream_path(data_dir, table), max_files_per_trigger)
+
+
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records below any path or pattern of paths as a stream."""
     spark.conf.set(*DUPLICATE_KEYS)
-    reader = spark.readStream.schema(schemas.TABLES[table])
+    reader = spark.readStream.schema(schemas.RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(data_dir, table))
+    return reader.parquet(path)
 
 
 def distinct_record_stream(records: DataFrame) -> DataFrame:
