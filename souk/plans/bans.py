@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from souk import schemas
 from souk.operators import bans as B
+from souk.operators import moderation as M
 from souk.operators import records as R
 from souk.operators.joins import number_rows, running_sum
 from souk.plans.common import records_sql, tables, write_and_reload
@@ -84,6 +85,24 @@ def apply_ban_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries
 
 
+def remoderate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the requested ban changes into force and list every product record whose verdict changes.
+
+    The changed list is saved as a ban list that later runs can read, and the
+    records are judged by it as saved.
+    """
+    records, bans, changes = tables(spark, data_dir, "product_messages", "bans", "ban_changes")
+    folder = run_folder(spark, "remoderate_products")
+    left = B.lifetimes(bans, changes).where(F.col("removed_by").isNull())
+    save_ban_list(left, folder)
+    (saved,) = tables(spark, folder, "bans")
+    judged = R.product_records(records).where("kind = 'object'").select("partition", "offset", "product_id", "sku")
+    for name, entries in (("before", bans), ("after", saved)):
+        judged = M.flag_banned(judged, M.ban_keys(entries)).withColumnRenamed("is_banned", name).drop("by_id", "by_sku")
+    return judged.where("before <> after") \
+        .select("partition", "offset", "product_id", "sku", F.when(F.col("after"), "withdrawn").otherwise("reinstated").alias("change"))
+
+
 def refresh_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry, banned-id and banned-SKU counts before and after the change requests."""
     bans, changes = tables(spark, data_dir, "bans", "ban_changes")

@@ -22,6 +22,8 @@ from souk.sources.tables import table_path
 # The query and result count the search command uses when none is given.
 DEFAULT_QUERY = "чайник"
 DEFAULT_LIMIT = 10
+# Sketches of 2 ** 11 counters are off by about 2 %.
+USER_SKETCH_BITS = 11
 SEARCH_EVENT_TYPE = "product_search"
 
 
@@ -87,6 +89,27 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
 
+def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each approved entry is found: searches, distinct queries and users.
+
+    Figures are gathered per distinct query first and then added up over the
+    queries that find an entry. Users are kept as sketches, whose unions count
+    a user of several queries once, so the number of searches does not matter.
+    """
+    records, catalog, bans = tables(spark, data_dir, "search_messages", "catalog", "bans")
+    folder = run_folder(spark, "product_popularity")
+    per_query = write_and_reload(search_events(records).groupBy(F.lower("query").alias("q")).agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("query").alias("queries"),
+        F.hll_sketch_agg("user_id", USER_SKETCH_BITS).alias("users")), folder + "/queries")
+    texts = write_and_reload(S.with_text(approved_catalog(catalog, bans)).select("position", "product_id", "text"), folder + "/texts")
+    found = S.query_matches(texts, per_query.select("q")).join(per_query, "q").groupBy("position").agg(
+        F.sum("searches").alias("searches"), F.sum("queries").alias("queries"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
+    return texts.join(found, "position", "left").select(
+        "position", "product_id", *(F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+                                    for name, kind in (("searches", "long"), ("queries", "long"), ("users", "double"))))
+
+
 def rank_searches(spark: SparkSession, data_dir: str, n: int = DEFAULT_LIMIT) -> DataFrame:
     """The ``n`` most relevant approved entries for every distinct logged query, by their words.
 

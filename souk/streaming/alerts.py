@@ -10,10 +10,11 @@ received so far.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from souk import schemas
 from souk.operators import alerts as AL
@@ -23,6 +24,7 @@ from souk.session import run_folder
 from souk.sources.tables import read_optional, stream_path
 
 RECEIVED = StructType([StructField("received", TimestampType())])
+ENDED = StructType([StructField("alerts", StringType())])
 
 
 def receive_samples(spark: SparkSession, data_dir: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,6 +68,29 @@ def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.join(latest, ["lk", "evaluation"]).where("rule_id is not null").drop("lk", "evaluation")
 
 
+def end_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Note that no more samples will come, and return the alert table as it stays.
+
+    Episodes that were open are closed where their last samples run out.
+    Hearing of the end again, or of samples after it, changes nothing.
+    """
+    ended = read_optional(spark, folder + "/ended", ENDED)
+    if ended.isEmpty():
+        final = f"{folder}/final-{uuid.uuid4().hex}"
+        current_alerts(spark, folder).write.parquet(final)
+        # Noted last, so an end that was broken off is made up for by the next call.
+        spark.createDataFrame([(final,)], ENDED).write.mode("append").parquet(folder + "/ended")
+        ended = read_optional(spark, folder + "/ended", ENDED)
+    return spark.read.parquet(ended.agg(F.min("alerts")).first()[0])
+
+
+def alert_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table of a sample stream that has ended."""
+    folder = run_folder(spark, "alert_stream_final")
+    run_alert_stream(spark, data_dir, folder)
+    return end_alert_stream(spark, folder)
+
+
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table of the rules evaluated continuously over the sample stream."""
     folder = run_folder(spark, "alert_stream")
