@@ -25,7 +25,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_unwanted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely low in quality or toxic than not."""
-    return judged_documents(spark, docs, data_dir).where("unwanted < 0.5").select(*docs.columns)
+    return judged_documents(spark, docs, data_dir).where("unwanted < 0.5").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

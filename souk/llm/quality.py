@@ -190,12 +190,12 @@ def document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents judged by a classifier fitted on the labelled ones."""
+    """Documents, each as a struct ``document`` of all its columns, judged by a classifier fitted on the labelled ones."""
     texts = read(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
-    return judged(docs, train(texts, document_labels(spark, data_dir)))
+    return judged(docs.select(F.struct("*").alias("document"), "text", "source", "lang"), train(texts, document_labels(spark, data_dir)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the probability that it is unwanted and whether it is kept."""
     return judged_documents(spark, read(spark, data_dir, "documents"), data_dir) \
-        .select("doc_id", "evidence", "expected", "unwanted", (F.col("unwanted") < 0.5).alias("kept"))
+        .select("document.doc_id", "evidence", "expected", "unwanted", (F.col("unwanted") < 0.5).alias("kept"))

@@ -79,7 +79,8 @@ class WordTokenizer(dict):
                 return self._whole(word)
             return b"".join([self._piece(p.decode()) for p in _ASCII_PIECES.findall(word.lower())])
         text = word.decode()
-        if body != word and body and text[len(body.decode()) - 1].isalpha():
+        # A letter may turn into a letter and a mark of its own in lower case, which belongs with what follows.
+        if body != word and body and text[len(body.decode()) - 1].lower().isalpha():
             return self[body] + self[word[len(body):]]
         if max(text) <= _LAST_PLAIN and text.isalpha() and (lower := text.lower()).isalpha():
             return self._piece(lower)

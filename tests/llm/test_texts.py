@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_unwanted
 from souk.llm import main_text, ranked_search, similar_vectors
 from souk.llm.packing import pack_sequences
 from souk.llm.pseudonyms import luhn_sum, with_pseudonyms
@@ -21,7 +22,8 @@ from souk.llm.repeated_passages import remove_repeated_passages
 from souk.llm.similar_texts import similar_text_groups
 from souk.llm.source_mixing import mixed, schedule
 from souk.llm.token_counts import count_trees, edited_counts
-from souk.llm.tokens import default_vocabulary
+from souk.llm.tables import read
+from souk.llm.tokens import default_vocabulary, word_tokenizer
 
 # Extra columns whose names also occur inside the jobs.
 SCHEMA = "doc_id long, text string, lang string, source string, id string, root long, size int, key string"
@@ -242,3 +244,18 @@ def test_empty_tables(spark, nothing):
                    with_pseudonyms(nothing, "k"), judged(nothing, model), ranked_search.search(nothing, nothing),
                    edited_counts(nothing, count_trees(nothing, vocabulary), edits, vocabulary)):
         assert result.collect() == []
+
+
+def test_word_ids_equal_those_of_the_whole_tokenizer():
+    """Made-up words, among them letters that become a letter and a mark in lower case."""
+    whole, own, draw = Tokenizer.from_file(default_vocabulary()), word_tokenizer(default_vocabulary()), random.Random(12)
+    for _ in range(20_000):
+        text = "".join(draw.choices([*"abLXé1,.'!-)", "İ", "ß", "ſ", " ", "Ǆ", "’"], k=draw.randint(1, 8)))
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_judged_documents_keep_columns_named_like_the_results(spark, sf0001):
+    """The documents carry columns of their own that are called as what is added."""
+    documents = read(spark, sf0001, "documents").withColumns({name: F.lit("own") for name in ("expected", "unwanted", "evidence", "id")})
+    kept = drop_unwanted(spark, documents, sf0001)
+    assert kept.columns == documents.columns and kept.where("expected = 'own' and unwanted = 'own'").count() == kept.count() > 0
