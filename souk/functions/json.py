@@ -36,6 +36,18 @@ def text_at(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "string")
 
 
+def text_as_written(text: Column, parsed: Column, name: str) -> Column:
+    """A top-level field as text, with a number's digits as they stand in the JSON text.
+
+    Parsing respells numbers (1.50 as 1.5), so the digits are those written
+    last after the field's name that have the parsed value.
+    """
+    value = text_at(parsed, f"$.{name}")
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda digits: digits.try_cast("double") == number_at(parsed, f"$.{name}"))
+    return F.coalesce(F.element_at(F.when(F.size(same) > 0, same), -1), value)
+
+
 def number_at(parsed: Column, path: str) -> Column:
     """Field as a double, only when it is a JSON number (numeric text is not)."""
     json_type = F.schema_of_variant(F.variant_get(parsed, path, "variant"))

@@ -20,7 +20,8 @@ def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     (records,) = tables(spark, data_dir, "product_messages")
     cols = {
         "field_count": F.when(F.col("kind") == "object", J.field_count(F.col("_json"))),
-        "product_id_text": F.when(F.col("kind") == "object", J.text_at(F.col("_json"), "$.product_id")),
+        "product_id_text": F.when(F.col("kind") == "object", J.text_as_written(
+            F.col("value").cast("string"), F.col("_json"), "product_id")),
     }
     decoded = R.decoded_records(records, cols)
     return decoded.select("partition", "offset", "key_text", "kind",
