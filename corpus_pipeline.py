@@ -17,7 +17,7 @@ from souk.llm.pseudonyms import with_pseudonyms
 from souk.llm.quality import judged_documents
 from souk.llm.similar_texts import similar_text_groups
 from souk.llm.source_mixing import mixed
-from souk.llm.tables import read, saved
+from souk.llm.tables import discard, read, saved, saved_tables
 from souk.llm.tokens import default_vocabulary
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -66,8 +66,14 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is saved and read again by the next."""
+    """Apply all stages to the documents table; each result is saved and read again by the next.
+
+    What a stage saved on its way, and the result before it, go once its own result is written.
+    """
     docs = read(spark, data_dir, "documents")
+    earlier = saved_tables()
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), f"corpus-{name}")
+        done = saved(stage(spark, docs, data_dir), f"corpus-{name}")
+        discard(*(saved_tables() - earlier - {done}))
+        docs = done
     return docs

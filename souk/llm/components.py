@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.tables import saved
+from souk.llm.tables import discard, saved
 
 
 def _towards_smallest(edges: DataFrame) -> DataFrame:
@@ -44,6 +44,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        edges = saved(_onto_smallest(_towards_smallest(edges)), "components")
+        closer = saved(_onto_smallest(_towards_smallest(edges)), "components")
+        discard(edges)
+        edges = closer
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root")) \
         .union(edges.select("low", "low").distinct())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
-from souk.llm.tables import map_batches, partitions, read, saved
+from souk.llm.tables import discard, map_batches, partitions, read, saved
 from souk.llm.words import Words, mix, read_words, slices
 
 SHINGLE_WORDS = 5
@@ -283,14 +283,27 @@ def _in_circles(members: DataFrame, turn: int) -> DataFrame:
 
 def _across(members: DataFrame) -> DataFrame:
     """Pair the texts of each meeting that are still in different groups."""
-    several = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low <> high").select("meeting")
-    present = members.join(several, "meeting").select("meeting", "root").distinct()
+    present = members.select("meeting", "root").distinct()
     apart = present.alias("a").join(present.alias("b"), "meeting").where("a.root < b.root") \
         .select("meeting", F.col("a.root").alias("root"), F.col("b.root").alias("first_root"))
     return apart.join(members, ["meeting", "root"]).join(_firsts(members), ["meeting", "first_root"])
 
 
+def _still_open(members: DataFrame, percent: int) -> DataFrame:
+    """Leave out meetings within one group, and texts that can link with nobody at their meeting.
+
+    The shingles of a text before its place at a meeting are not shared with
+    those it first meets there. If too few follow for a link with even the
+    smallest text present, the text need not be compared at this meeting.
+    """
+    present = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                             F.min("size").alias("smallest")) \
+        .where("low <> high").select("meeting", "smallest")
+    return members.join(present, "meeting") \
+        .where(f"(size - place) * {100 + percent} >= {percent} * (size + greatest(smallest, ceil({percent} * size / 100)))") \
+        .drop("smallest")
+
+
 def _possible(left: str, right: str, percent: int) -> str:
     """Condition: the sizes and the places of the first common shingle allow a link."""
     n, m, i, j = (f"{left}size", f"{right}size", f"{left}place", f"{right}place")
@@ -324,9 +337,13 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     n = partitions(spark)
     postings = map_batches(texts.select("text"), _prefixes("text", percent, 4 * n, shared),
                            "bucket int, postings binary")
+    # Tasks name a meeting by its texts, so the same meeting found by many tasks counts once.
     meetings = map_batches(postings.repartition(n, "bucket"), _meetings,
-                           "meeting long, text_class long, size long, place long")
-    members = saved(meetings.withColumn("root", F.col("text_class")), "similar-texts")
+                           "meeting long, text_class long, size long, place long") \
+        .groupBy("meeting", "text_class").agg(F.max("size").alias("size"), F.min("place").alias("place"))
+    met = saved(meetings.withColumn("root", F.col("text_class")), "similar-texts")
+    members = saved(_still_open(_still_open(met, percent), percent), "similar-texts")
+    discard(met)
     links = tested = None
     for turn in range(TURNS + 1):
         pairs = (_with_one(members) if not turn else _in_circles(members, turn) if turn < TURNS else _across(members)) \
@@ -337,15 +354,20 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
                       pairs.join(tested, ["first_class", "text_class"], "left_anti"), "similar-texts")
         found = _links(pairs, owners, texts, percent, shared)
         tested, links = (pairs, found) if tested is None else (tested.union(pairs), links.union(found))
-        groups = connected_components(links, "left", "right")
-        members = saved(members.drop("root").join(groups, members.text_class == groups.node, "left")
-                        .select("meeting", "text_class", "size", "place",
-                                F.coalesce("root", "text_class").alias("root")), "similar-texts")
-
-    named = owners.join(groups, owners.text_class == groups.node, "left") \
-        .select("text_class", "id", F.coalesce("root", "text_class").alias("root"))
-    smallest = named.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = named.join(smallest, "root").select("text_class", "component_id")
+        if turn < TURNS:
+            groups = connected_components(links, "left", "right")
+            known = members.drop("root").join(groups, members.text_class == groups.node, "left") \
+                .select("meeting", "text_class", "size", "place", F.coalesce("root", "text_class").alias("root"))
+            fewer = saved(_still_open(known, percent), "similar-texts")
+            discard(members)
+            members = fewer
+
+    # The last groups are formed of ids, so that each is named by its smallest.
+    ends = links.join(owners.select(F.col("text_class").alias("left"), F.col("id").alias("left_id")), "left") \
+        .join(owners.select(F.col("text_class").alias("right"), F.col("id").alias("right_id")), "right")
+    groups = connected_components(ends, "left_id", "right_id")
+    named = owners.join(groups, owners.id == groups.node, "left") \
+        .select("text_class", F.coalesce("root", "id").alias("component_id"))
     return rows.join(named, "text_class", "left") \
         .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.session import run_folder, ship_package
 
 
+# The folders of the tables that this process saved.
+_folders: dict[DataFrame, str] = {}
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
@@ -22,7 +26,23 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def saved_tables() -> set[DataFrame]:
+    """The tables that this process saved and has not discarded."""
+    return set(_folders)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of saved tables that no later step reads; other tables are left alone."""
+    for table in tables:
+        if path := _folders.pop(table, None):
+            jvm, conf = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
