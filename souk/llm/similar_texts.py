@@ -38,7 +38,7 @@ GROUP_SIZE = 200
 
 # Turns of a few comparisons for every text, first with one text of its meeting,
 # then in small circles, before all texts that are still apart are compared.
-TURNS = 4
+TURNS = 2
 CIRCLE = 32
 
 POSTING = np.dtype([("shingle", "<u8"), ("text_class", "<i8"), ("size", "<u4"), ("place", "<u4")])
@@ -261,8 +261,13 @@ def _firsts(members: DataFrame, *more: str) -> DataFrame:
 
 
 def _with_one(members: DataFrame) -> DataFrame:
-    """Pair one text of each meeting, the same for most meetings of a family, with all others."""
-    ones = members.groupBy("meeting").agg(F.min(F.struct("text_class", "size", "place", "root")).alias("one")) \
+    """Pair the text of each meeting that has the fewest shingles of its own with all others.
+
+    In a family of copies that is the one nearest to their original, and the same at most meetings.
+    """
+    own = members.groupBy("text_class").agg(F.min("place").alias("own"))
+    ones = members.join(own, "text_class").groupBy("meeting") \
+        .agg(F.min(F.struct("own", "text_class", "size", "place", "root")).alias("one")) \
         .select("meeting", "one.*")
     return members.join(_firsts(ones), "meeting").where("root <> first_root")
 
