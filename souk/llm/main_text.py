@@ -13,6 +13,7 @@ import html
 import random
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -24,7 +25,7 @@ from souk.llm.tables import map_batches, read
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 16
 INPUTS = PATH_SIZE + WORD_SIZE + 3
-TRAINING_PAGES, TRAINING_STEPS, BATCH_PAGES = 1_200, 240, 32
+TRAINING_PAGES, TRAINING_STEPS, BATCH_PAGES = 4_000, 1_000, 32
 
 INLINE = frozenset("a abbr b big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
@@ -225,6 +226,9 @@ MAIN = "\x01"
 
 ARTICLE = ["<article>", "<main>", "<main><article>", '<div class="content">', '<div class="post-content">',
            '<div id="article-body">', '<section class="entry">', '<div class="story">', '<div role="main">', '<article class="post">']
+# Wrappers that do not say what they hold; {name} stands for any word.
+PLAIN = ["", "<div>", "<div><div>", '<div class="{name}">', '<div id="{name}">', '<div class="{name}"><div class="{name}">', "<table><tr><td>",
+         "<section>"]
 AROUND = {
     "nav": ["<nav><ul>{links}</ul></nav>", '<div class="menu">{links}</div>', '<ul id="navigation">{links}</ul>',
             '<div class="breadcrumbs">{links}</div>'],
@@ -235,26 +239,33 @@ AROUND = {
     "advert": ['<div class="ad">{some}</div>', '<div class="ads"><p>{some}</p></div>', '<div class="advert banner">{few}</div>',
                '<div class="sponsored"><p>{some}</p></div>', '<div id="promo"><b>{few}</b> {some}</div>', '<ins class="adsbygoogle">{few}</ins>'],
     "notice": ['<div class="cookie-notice"><p>{some}</p></div>', '<div id="cookie-banner">{some}</div>', '<div class="notice">{some}</div>',
-               '<div class="alert"><p>{some}</p></div>', '<div role="dialog" class="popup consent"><p>{some}</p></div>'],
+               '<div class="alert"><p>{some}</p></div>', '<div role="dialog" class="popup consent"><p>{some}</p></div>',
+               '<div class="gdpr">{some}</div>', '<div id="privacy-message"><p>{some}</p></div>'],
     "form": ['<form><label>{few}</label><input><p>{some}</p></form>', '<form class="newsletter"><p>{some}</p></form>',
              '<div class="subscribe"><h4>{few}</h4><form><label>{few}</label></form></div>'],
     "comments": ['<section class="comments"><h3>{few}</h3><div class="comment"><p>{some}</p></div><div class="comment"><p>{many}</p></div></section>',
-                 '<div id="comments"><ul><li>{some}</li><li>{many}</li></ul></div>', '<ol class="comment-list"><li><p>{many}</p></li><li><p>{some}</p></li></ol>'],
+                 '<div id="comments"><ul><li>{some}</li><li>{many}</li></ul></div>', '<ol class="comment-list"><li><p>{many}</p></li><li><p>{some}</p></li></ol>',
+                 '<div id="disqus_thread"><p>{some}</p><p>{many}</p></div>', '<div class="replies"><div>{many}</div><div>{some}</div></div>',
+                 '<div class="responses"><h3>{few}</h3><p>{many}</p></div>', '<div id="discussion"><p>{some}</p><p>{many}</p></div>'],
     "share": ['<div class="share">{links}</div>', '<ul class="social">{links}</ul>'],
     "footer": ["<footer>&copy; {some}</footer>", "<footer><p>{few}</p>{links}</footer>", '<div class="footer">{some}</div>',
                '<div id="footer"><p>&copy; {few}</p></div>'],
 }
 INSIDE = ["<p>{main}</p>"] * 8 + ["<h2>{main_few}</h2>", "<p><b>{main}<br>", "<ul><li>{main}</li><li>{main}</li></ul>",
-                                 "<blockquote>{main}</blockquote>", "<p>{main_few}</p>", "<pre>{main}</pre>",
+                                 "<blockquote>{main}</blockquote>", *["<p>{main_few}</p>"] * 2, "<pre>{main}</pre>",
                                  "<table><tr><td>{main_few}</td><td>{main}</td></tr></table>", "<div>{main}</div>",
-                                 '<p><a href="x">{main_few}</a> {plain}</p>', "<figure><figcaption>{main}</figcaption></figure>"]
+                                 '<p><a href="x">{main_few}</a> {plain}</p>', "<figure><figcaption>{main}</figcaption></figure>",
+                                 "{main}<br><br>{plain}<br>{plain}"]
 
 
 def template_page(draw: random.Random) -> str:
     """A made-up page in which every block of the article starts with MAIN."""
+    # As in any language, a few words of the page make up much of its text.
+    vocabulary = ["".join(draw.choices("abcdefghilmnoprstuvé", k=draw.randint(1, 9))) for _ in range(300)]
+    shares = list(accumulate(1 / rank for rank in range(1, 301)))
+
     def words(least: int, most: int) -> str:
-        return " ".join("".join(draw.choices("abcdefghilmnoprstuvé", k=draw.randint(1, 9)))
-                        for _ in range(draw.randint(least, most))) + draw.choice([".", ".", "", "!"])
+        return " ".join(draw.choices(vocabulary, cum_weights=shares, k=draw.randint(least, most))) + draw.choice([".", ".", "", "!"])
 
     def fill(shape: str) -> str:
         kinds = {"few": (1, 5), "some": (3, 25), "many": (15, 90), "plain": (3, 40), "main_few": (1, 8), "main": (2, 120)}
@@ -262,13 +273,15 @@ def template_page(draw: random.Random) -> str:
             if m[1] == "links":
                 item = draw.choice(['<li><a href="x">{}</a></li>', '<a href="x">{}</a> '])
                 return "".join(item.format(words(1, 3)) for _ in range(draw.randint(2, 8)))
+            if m[1] == "name":
+                return "".join(draw.choices("abcdefghilmnoprstuv", k=draw.randint(2, 9)))
             return MAIN * m[1].startswith("main") + words(*kinds[m[1]])
         return re.sub(r"\{(\w+)\}", one, shape)
 
     def around(*kinds: str) -> str:
         return "".join(fill(draw.choice(AROUND[k])) for k in kinds if draw.random() < 0.5)
 
-    start = draw.choice(ARTICLE)
+    start = fill(draw.choice(ARTICLE if draw.random() < 0.7 else PLAIN))
     inner = [fill(draw.choice(INSIDE)) for _ in range(draw.randint(1, 14))]
     if draw.random() < 0.3:
         inner.insert(draw.randint(0, len(inner)), fill(draw.choice(AROUND[draw.choice(["advert", "share", "form", "aside", "notice"])])))
