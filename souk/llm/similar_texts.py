@@ -6,7 +6,8 @@ linked texts must share a shingle within a short prefix of both. The prefixes
 are dealt out by shingle; texts that meet there are compared exactly, by
 walking a prefix tree of the ordered sets. A few comparisons for each text
 join most copies into groups; after them only members of different groups are
-compared, so a family of thousands of copies costs thousands of
+compared, again a few for each text at a time, until so few pairs are left
+that all are compared. So a family of thousands of copies costs thousands of
 comparisons, not millions, and no link between groups is missed.
 """
 
@@ -36,10 +37,12 @@ CELL_PARTS = 256
 # Texts compared with one other text by one task.
 GROUP_SIZE = 200
 
-# Turns of a few comparisons for every text, first with one text of its meeting,
-# then in small circles, before all texts that are still apart are compared.
-TURNS = 2
-CIRCLE = 32
+# Most turns of a few comparisons for every text, first with one text of its meeting,
+# then in circles, before all texts that are still apart are compared.
+TURNS = 3
+# Pairs compared in one turn at a meeting: so many for each text, and so many more.
+PAIRS_PER_TEXT = 8
+FEW_PAIRS = 1000
 
 POSTING = np.dtype([("shingle", "<u8"), ("text_class", "<i8"), ("size", "<u4"), ("place", "<u4")])
 
@@ -272,26 +275,28 @@ def _with_one(members: DataFrame) -> DataFrame:
     return members.join(_firsts(ones), "meeting").where("root <> first_root")
 
 
-def _in_circles(members: DataFrame, turn: int) -> DataFrame:
-    """Pair the texts of each meeting that are in different groups, in circles of about CIRCLE texts.
+def _circles(members: DataFrame) -> DataFrame:
+    """The largest group of each meeting, and into how many circles its texts are drawn.
 
-    The circles are drawn anew every turn and are the same for meetings of like size.
+    The more pairs of texts in different groups there are for each text, the
+    more circles. With one circle, all these pairs are compared.
     """
-    circles = members.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                             F.ceil(F.log2(F.count("*") / CIRCLE)).alias("halvings")) \
-        .where("low <> high").select("meeting", F.expr("shiftleft(1L, cast(greatest(halvings, 0) as int))").alias("circles"))
-    drawn = members.join(circles, "meeting") \
-        .withColumn("circle", F.pmod(F.xxhash64("text_class", F.lit(turn)), "circles")).drop("circles")
-    others = _firsts(drawn, "circle")
-    return drawn.join(others, ["meeting", "circle"]).where("root < first_root")
+    present = members.groupBy("meeting", "root").agg(F.count("*").cast("double").alias("n"))
+    pairs = (F.pow(F.sum("n"), 2) - F.sum(F.pow("n", F.lit(2)))) / 2
+    halvings = F.ceil(F.log2(pairs / (PAIRS_PER_TEXT * F.sum("n") + FEW_PAIRS)))
+    return present.groupBy("meeting").agg(F.max(F.struct("n", "root")).alias("largest"), halvings.alias("halvings")) \
+        .select("meeting", F.col("largest.root").alias("largest"), F.expr("shiftleft(1L, cast(greatest(halvings, 0) as int))").alias("circles"))
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """Pair the texts of each meeting that are still in different groups."""
-    present = members.select("meeting", "root").distinct()
-    apart = present.alias("a").join(present.alias("b"), "meeting").where("a.root < b.root") \
-        .select("meeting", F.col("a.root").alias("root"), F.col("b.root").alias("first_root"))
-    return apart.join(members, ["meeting", "root"]).join(_firsts(members), ["meeting", "first_root"])
+def _in_circles(members: DataFrame, circles: DataFrame, turn: int) -> DataFrame:
+    """Pair the texts of each circle that are in different groups.
+
+    The circles are drawn anew every turn and are the same for meetings of as many circles.
+    Members of the largest group only meet those outside it.
+    """
+    drawn = members.join(circles, "meeting").withColumn("circle", F.pmod(F.xxhash64("text_class", F.lit(turn)), "circles"))
+    others = _firsts(drawn.where("root <> largest"), "circle")
+    return drawn.join(others, ["meeting", "circle"]).where("root = largest or root < first_root")
 
 
 def _still_open(members: DataFrame, percent: int) -> DataFrame:
@@ -351,7 +356,10 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     discard(met)
     links = tested = None
     for turn in range(TURNS + 1):
-        pairs = (_with_one(members) if not turn else _in_circles(members, turn) if turn < TURNS else _across(members)) \
+        if turn:
+            circles = _circles(members)
+            circles = saved(circles if turn < TURNS else circles.withColumn("circles", F.lit(1).cast("long")), "similar-texts")
+        pairs = (_in_circles(members, circles, turn) if turn else _with_one(members)) \
             .where(_possible("", "first_", percent)) \
             .select(F.least("first_class", "text_class").alias("first_class"),
                     F.greatest("first_class", "text_class").alias("text_class")).distinct()
@@ -359,13 +367,20 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
                       pairs.join(tested, ["first_class", "text_class"], "left_anti"), "similar-texts")
         found = _links(pairs, owners, texts, percent, shared)
         tested, links = (pairs, found) if tested is None else (tested.union(pairs), links.union(found))
-        if turn < TURNS:
-            groups = connected_components(links, "left", "right")
-            known = members.drop("root").join(groups, members.text_class == groups.node, "left") \
-                .select("meeting", "text_class", "size", "place", F.coalesce("root", "text_class").alias("root"))
-            fewer = saved(_still_open(known, percent), "similar-texts")
-            discard(members)
-            members = fewer
+        if turn:
+            # A meeting of one circle is finished.
+            unfinished = circles.where("circles > 1")
+            if unfinished.isEmpty():
+                break
+            left = members.join(unfinished, "meeting", "left_semi")
+        else:
+            left = members
+        groups = connected_components(links, "left", "right")
+        known = left.drop("root").join(groups, F.col("text_class") == groups.node, "left") \
+            .select("meeting", "text_class", "size", "place", F.coalesce("root", "text_class").alias("root"))
+        fewer = saved(_still_open(known, percent), "similar-texts")
+        discard(members)
+        members = fewer
 
     # The last groups are formed of ids, so that each is named by its smallest.
     ends = links.join(owners.select(F.col("text_class").alias("left"), F.col("id").alias("left_id")), "left") \
