@@ -33,13 +33,16 @@ _BREAKS, _ENDS = byte_set(BREAKS), byte_set(BREAKS + b" \t")
 # Summaries, each for the hashes with the same first bits.
 PARTITION_BITS = 8
 PARTITIONS = 1 << PARTITION_BITS
+# Bits of a hash by which a summary tells phrases apart. Those that share them are
+# counted as one, so a frequent phrase is never missed.
+KEY_BITS = 32
 
 # Size of the map of surviving hashes: 16 MB, whatever the input. Rare phrases that
 # share a bit with a frequent one are counted too and dropped by their count.
 MAP_BITS = 27
 
 # Phrases counted at a time by one task.
-HELD = 4_000_000
+HELD = 2_000_000
 
 
 def _language_keys(languages: pa.Array) -> np.ndarray:
@@ -79,11 +82,17 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the distinct phrases met, packed by hash partition."""
     def packed() -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        edges = np.searchsorted(hashes >> np.uint64(64 - PARTITION_BITS), np.arange(PARTITIONS + 1))
-        counts = counts.astype("<u4")
+        hashes = np.concatenate(held)
+        held.clear()
+        hashes >>= np.uint64(64 - PARTITION_BITS - KEY_BITS)
+        hashes.sort()
+        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        counts = np.diff(starts, append=len(hashes)).astype("<u4")
+        hashes = hashes[starts]
+        edges = np.searchsorted(hashes, np.arange(PARTITIONS + 1, dtype=np.uint64) << np.uint64(KEY_BITS))
+        offsets = pa.py_buffer((4 * edges).astype(np.int32))
         return pa.record_batch([pa.array(np.arange(PARTITIONS)), *(
-            pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])]) for x in (hashes, counts))],
+            pa.Array.from_buffers(pa.binary(), PARTITIONS, [None, offsets, pa.py_buffer(x)]) for x in (hashes.astype("<u4"), counts))],
             ["partition", "hashes", "counts"])
 
     held: list[np.ndarray] = []
@@ -91,8 +100,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held += [hashes for _, hashes in _phrases(batch)[1]]
         if sum(map(len, held)) > HELD:
             yield packed()
-            held = []
-    if held:
+    if any(map(len, held)):
         yield packed()
 
 
@@ -134,10 +142,10 @@ def _survivors(capacities: list[int], least: int):
             for partition, hashes, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 if partition not in summaries:
                     summaries[partition] = Summary(capacities[partition])
-                summaries[partition].merge(np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), "<u4"))
+                summaries[partition].merge(np.frombuffer(hashes.as_buffer(), "<u4"), np.frombuffer(counts.as_buffer(), "<u4"))
         for partition, summary in summaries.items():
             bits = np.zeros(1 << (MAP_BITS - PARTITION_BITS), bool)
-            bits[_bit(summary.frequent(least)) & (len(bits) - 1)] = True
+            bits[summary.frequent(least) >> np.uint64(KEY_BITS + PARTITION_BITS - MAP_BITS)] = True
             yield pa.record_batch([pa.array([partition]), pa.array([np.packbits(bits).tobytes()])], ["partition", "bits"])
     return run
 

@@ -7,8 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from souk.llm.phrases import Summary, collocations
+from souk.llm.phrases import Summary, _counted, collocations
 
 
 def _expected(rows, least, top):
@@ -67,3 +68,14 @@ def test_summary_keeps_every_frequent_key():
 
 def test_empty_table_gives_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_counts_of_a_phrase_take_eight_bytes():
+    """All phrases of a task are shuffled, so each is sent as a short hash and a count."""
+    texts = [" ".join(f"w{i}" for i in range(n, n + 500)) for n in range(0, 5_000, 250)]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    phrases = sum(len({tuple(range(i, i + n)) for t in range(0, 5_000, 250) for i in range(t, t + 501 - n)}) for n in range(1, 6))
+    (counted,) = _counted(iter([batch]))
+    sent = {name: b"".join(counted.column(name).to_pylist()) for name in ("hashes", "counts")}
+    assert len(sent["hashes"]) + len(sent["counts"]) <= 8 * phrases
+    assert np.frombuffer(sent["counts"], "<u4").sum() == len(texts) * (500 + 499 + 498 + 497 + 496)
