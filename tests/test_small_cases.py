@@ -198,3 +198,15 @@ def test_moderation_reads_a_stored_ban_list(spark, tmp_path):
     assert [(r.position, r.product_id) for r in stored] == [(1, "811"), (2, "813")]
     keys = M.ban_keys(spark.read.parquet(str(tmp_path / "bans.parquet")))
     assert {r.product_id for r in M.keep_banned(_catalog(spark), keys).collect()} == {"811", "813"}
+
+
+def test_pairs_of_one_category_are_made_by_several_tasks(spark):
+    """Made-up requests that all want the same category; repeated requests each have their pairs."""
+    products = RC.scorable_products(_catalog(spark))
+    rows = [(i, "Лампы", None, 800.0) for i in range(200)] * 2
+    requests = RC.with_preferences(spark.createDataFrame(rows, "offset long, category string, brand string, max_price double"))
+    pairs = RC.all_matches(products, requests, RC.price_boundaries(products, buckets=4)) \
+        .select("offset", "product_id", "score", F.spark_partition_id().alias("task")).collect()
+    wanted = _expected("Лампы", None, 800.0)
+    assert sorted((p.offset, p.product_id, p.score) for p in pairs) == sorted((i, *w) for i, *_ in rows for w in wanted)
+    assert len({p.task for p in pairs}) > 1
