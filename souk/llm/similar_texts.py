@@ -240,19 +240,18 @@ def _compare(percent: int, shared):
     return run
 
 
-def _links(pairs: DataFrame, owners: DataFrame, texts: DataFrame, percent: int, shared) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, percent: int, shared) -> DataFrame:
     """The pairs (first_class, text_class) that reach the threshold.
 
-    Only texts that stand in a pair are fetched. A text with many partners is
-    compared in groups of bounded size.
+    texts: a text for each class. Only those that stand in a pair are fetched.
+    A text with many partners is compared in groups of bounded size.
     """
     groups = pairs.groupBy("first_class").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
     members = pairs.join(groups, "first_class") \
         .withColumn("part", F.pmod(F.xxhash64("text_class"), "groups"))
     firsts = groups.select("first_class", F.col("first_class").alias("text_class"),
                            F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
-    wanted = members.select("first_class", "text_class", "part").union(firsts) \
-        .join(owners, "text_class").join(texts, "id")
+    wanted = members.select("first_class", "text_class", "part").union(firsts).join(texts, "text_class")
     return saved(wanted.select("first_class", "part", "text_class", "text").groupBy("first_class", "part")
                  .applyInPandas(_compare(percent, shared), "left long, right long"), "similar-texts")
 
@@ -354,6 +353,9 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     met = saved(meetings.withColumn("root", F.col("text_class")), "similar-texts")
     members = saved(_still_open(_still_open(met, percent), percent), "similar-texts")
     discard(met)
+    # Most texts meet nobody. The others are set apart once, so that no turn shuffles the whole collection.
+    wanted = saved(members.select("text_class").distinct().join(owners, "text_class").join(texts, "id")
+                   .select("text_class", "text"), "similar-texts")
     links = tested = None
     for turn in range(TURNS + 1):
         if turn:
@@ -365,7 +367,7 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
                     F.greatest("first_class", "text_class").alias("text_class")).distinct()
         pairs = saved(pairs if tested is None else
                       pairs.join(tested, ["first_class", "text_class"], "left_anti"), "similar-texts")
-        found = _links(pairs, owners, texts, percent, shared)
+        found = _links(pairs, wanted, percent, shared)
         tested, links = (pairs, found) if tested is None else (tested.union(pairs), links.union(found))
         if turn:
             # A meeting of one circle is finished.
@@ -381,6 +383,7 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
         fewer = saved(_still_open(known, percent), "similar-texts")
         discard(members)
         members = fewer
+    discard(wanted)
 
     # The last groups are formed of ids, so that each is named by its smallest.
     ends = links.join(owners.select(F.col("text_class").alias("left"), F.col("id").alias("left_id")), "left") \

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from souk.llm import similar_texts
+from souk.llm import components, similar_texts
 
 
 def test_pairs_of_a_meeting_grow_with_its_texts(spark):
@@ -39,3 +39,33 @@ def test_no_link_is_missed_over_several_turns(spark, monkeypatch):
     found = {row.id: row.component_id for row in similar_texts.similar_text_groups(docs).collect()}
     assert found == dict(enumerate(root))
     assert 1 < len(set(root)) < len(root)
+
+
+def test_only_texts_that_meet_others_are_fetched(spark, monkeypatch):
+    """Made-up texts: two near copies among many that share nothing."""
+    fetched, save = [], similar_texts.saved
+
+    def saved(df, job):
+        table = save(df, job)
+        if table.columns == ["text_class", "text"]:
+            fetched.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar_texts, "saved", saved)
+    rows = [(i, " ".join(f"w{i}-{k}" for k in range(40))) for i in range(50)]
+    rows.append((50, rows[7][1] + " more"))
+    found = similar_texts.similar_text_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in found} == {i: 7 if i == 50 else i for i in range(51)}
+    assert fetched == [2]
+
+
+def test_components_over_one_and_several_tasks(spark, monkeypatch):
+    """A long chain, a hub, a repeated link, a link to itself and one with a null."""
+    chain = [(i, i + 1) for i in range(100, 160)]
+    random.Random(3).shuffle(chain)
+    links = spark.createDataFrame([*chain, *((5, i) for i in range(10, 40)), (11, 5), (70, 70), (80, None)], "a long, b long").repartition(6)
+    wanted = {**{i: 100 for i in range(100, 161)}, 5: 5, **{i: 5 for i in range(10, 40)}}
+    for size in (components.LINKS_PER_TASK, 20):
+        monkeypatch.setattr(components, "LINKS_PER_TASK", size)
+        found = components.connected_components(links, "a", "b").collect()
+        assert len(found) == len(wanted) and {r.node: r.root for r in found} == wanted
